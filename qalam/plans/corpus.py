@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from qalam.functions import text as tx
 from qalam.functions.stylometry import stylometric_features
 from qalam.operators import corpus as co
+from qalam.operators import split as sp
 from qalam.plans.workspace import Workspace
 from qalam.sources import csv as csvio
 from qalam.sources import tables
@@ -79,25 +80,19 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.stack_human_ai(merged_rows(spark, data_dir))
 
 
-def cleaned_labelled_path(ws: Workspace) -> str:
-    def build(path: str) -> None:
-        labelled = labelled_rows(ws.spark, ws.data_dir)
-        out = labelled.select(
-            "record_id", "paper_id", "method", "label", "text",
-            tx.clean_and_stem("text", stop_words(ws)).alias("cleaned_text"),
-        )
-        out.write.mode("overwrite").parquet(path)
-
-    return ws.stage("cleaned_labelled", build)
+def labelled_features_path(ws: Workspace) -> str:
+    """Labelled rows with cleaned text, six stylometric features and split, in one pass."""
 
-
-def stylometry_labelled_path(ws: Workspace) -> str:
     def build(path: str) -> None:
-        labelled = labelled_rows(ws.spark, ws.data_dir)
-        feats = stylometric_features(labelled, "text").withColumn("has_words", tx.has_non_whitespace("text"))
+        labelled = labelled_rows(ws.spark, ws.data_dir).withColumn(
+            "cleaned_text", tx.clean_and_stem("text", stop_words(ws))
+        )
+        feats = stylometric_features(labelled, "text").withColumns(
+            {"has_words": tx.has_non_whitespace("text"), "split": sp.split_label("record_id")}
+        )
         feats.write.mode("overwrite").parquet(path)
 
-    return ws.stage("stylometry_labelled", build)
+    return ws.stage("labelled_features", build)
 
 
 # Queries over the corpus.
@@ -176,13 +171,13 @@ def label_distribution_by_method(spark: SparkSession, data_dir: str) -> DataFram
 def cleaned_labelled_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, stop-word-free, stemmed text of every human and machine text."""
     ws = Workspace.of(spark, data_dir)
-    return spark.read.parquet(cleaned_labelled_path(ws)).select("record_id", "method", "label", "cleaned_text")
+    return spark.read.parquet(labelled_features_path(ws)).select("record_id", "method", "label", "cleaned_text")
 
 
 def stylometry_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six stylometric features of every human and machine text."""
     ws = Workspace.of(spark, data_dir)
-    return spark.read.parquet(stylometry_labelled_path(ws)).select(
+    return spark.read.parquet(labelled_features_path(ws)).select(
         "record_id", "method", "label", "f2_letters_chars_ratio", "f23_avg_syllables",
         "f44_proper_nouns", "f65_accusatives", "f86_lexical_density", "f107_formality_score",
     )
@@ -191,7 +186,7 @@ def stylometry_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def stylometry_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each stylometric feature per method and label, over texts with words."""
     ws = Workspace.of(spark, data_dir)
-    feats = spark.read.parquet(stylometry_labelled_path(ws)).where("has_words")
+    feats = spark.read.parquet(labelled_features_path(ws)).where("has_words")
     names = {"mean_f2": "f2_letters_chars_ratio", "mean_f23": "f23_avg_syllables", "mean_f44": "f44_proper_nouns",
              "mean_f65": "f65_accusatives", "mean_f86": "f86_lexical_density", "mean_f107": "f107_formality_score"}
     return feats.groupBy("method", "label").agg(

@@ -21,7 +21,7 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cleaned_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.of(spark, data_dir)
-    return spark.read.parquet(cp.cleaned_labelled_path(ws)).select("method", "label", "cleaned_text")
+    return spark.read.parquet(cp.labelled_features_path(ws)).select("method", "label", "cleaned_text")
 
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
