@@ -94,15 +94,23 @@ def split_tokens_sql(x: str) -> str:
 
 
 def ngrams_sql(tokens: str, n: int) -> str:
-    """Adjacent runs of ``n`` tokens joined by one space; [] below ``n`` tokens."""
+    """Adjacent runs of ``n`` tokens joined by one space; [] below ``n`` tokens.
+
+    ``tokens`` should name a column (or another cheap reference): it is read
+    once per shifted copy, and each copy is zipped with the previous ones.
+    """
     if n < 1:
         raise ValueError("n must be positive")
-    return (
-        f"CASE WHEN size({tokens}) >= {n} THEN "
-        f"transform(sequence(1, size({tokens}) - {n - 1}), "
-        f"gram_pos -> array_join(slice({tokens}, gram_pos, {n}), ' ')) "
-        "ELSE CAST(array() AS ARRAY<STRING>) END"
-    )
+    if n == 1:
+        return tokens
+    length = f"size({tokens}) - {n - 1}"
+    grams = f"slice({tokens}, 1, {length})"
+    for shift in range(2, n + 1):
+        grams = (
+            f"zip_with({grams}, slice({tokens}, {shift}, {length}), "
+            f"(gram_left, gram_right) -> concat(gram_left, ' ', gram_right))"
+        )
+    return f"CASE WHEN size({tokens}) >= {n} THEN {grams} ELSE CAST(array() AS ARRAY<STRING>) END"
 
 
 def has_non_whitespace_sql(x: str) -> str:

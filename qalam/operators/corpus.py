@@ -19,6 +19,18 @@ from qalam.functions.text import has_non_whitespace
 HUMAN_AI_COLUMNS = {"human": "original_abstract", "ai": "allam_generated_abstract"}
 
 
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Make sure CPU-heavy text work has at least ``minimum`` tasks.
+
+    A few large files give a few partitions; then the rows are spread over
+    the cluster's default parallelism. Input already split that finely (the
+    usual case for a large table) is left alone, so this never shuffles a big
+    corpus that is already parallel.
+    """
+    want = minimum or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
+
+
 def tag_constant(df: DataFrame, name: str, value) -> DataFrame:
     """Add a constant column, such as a subset's method tag."""
     return df.withColumn(name, F.lit(value))

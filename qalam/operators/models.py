@@ -22,6 +22,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ def classifier(kind: str, features_col: str, label_col: str = LABEL_INDEX, seed:
         )
     if kind == "svm":
         return OneVsRest(
-            classifier=LinearSVC(maxIter=10), featuresCol=features_col, labelCol=label_col
+            classifier=LinearSVC(maxIter=10), featuresCol=features_col, labelCol=label_col, parallelism=4
         )
     raise ValueError(f"unknown classifier kind {kind!r}; use one of {KINDS}")
 
@@ -87,9 +88,16 @@ def decoder(index: StringIndexerModel, output_col: str = PREDICTED) -> IndexToSt
 
 
 def fit_vector_classifier(train: DataFrame, features_col: str, target: str, kind: str, seed: int = 42) -> PipelineModel:
-    """Fit ``kind`` from a vector column to ``target``; the model decodes names."""
-    index = fit_label_index(train, target)
-    model = classifier(kind, features_col, seed=seed).fit(_indexed(train, index))
+    """Fit ``kind`` from a vector column to ``target``; the model decodes names.
+
+    The two needed columns are persisted while the estimators pass over them.
+    """
+    rows = train.select(target, features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        index = fit_label_index(rows, target)
+        model = classifier(kind, features_col, seed=seed).fit(_indexed(rows, index))
+    finally:
+        rows.unpersist()
     return PipelineModel(stages=[model, decoder(index)])
 
 
@@ -123,19 +131,27 @@ def fit_text_classifier(
     stop_words: Sequence[str],
     with_stylometry: bool = False,
     seed: int = 42,
+    prepared: bool = False,
 ) -> PipelineModel:
     """Fit a model from raw text to ``target`` and return it whole.
 
     Stages: cleaning, terms, hashed counts, IDF fitted on ``train`` only,
     optionally the six stylometric features appended to the TF-IDF slots, the
     classifier, and the decoder back to target names.
+
+    With ``prepared``, ``train`` already holds ``cleaned_text`` (and the six
+    features when ``with_stylometry``), computed by this library's cleaning
+    and stylometry expressions, so training reads them instead of recomputing
+    them; the returned model still starts from raw text. The featurised
+    training rows are persisted while the estimators pass over them.
     """
     stages = [cleaning_stage(text_col, stop_words)]
     if with_stylometry:
         stages.append(stylometry_stage(text_col))
-    prepared = PipelineModel(stages=stages).transform(train).where(F.col("cleaned_text") != "")
-    features = tfidf_pipeline("cleaned_text").fit(prepared)
-    featurized = features.transform(prepared)
+    rows = train if prepared else PipelineModel(stages=stages).transform(train)
+    rows = rows.where(F.col("cleaned_text") != "")
+    features = tfidf_pipeline("cleaned_text").fit(rows)
+    featurized = features.transform(rows)
     features_col = "tfidf_features"
     extra: list = []
     if with_stylometry:
@@ -143,6 +159,10 @@ def fit_text_classifier(
         featurized = assembler.transform(featurized)
         features_col = "all_features"
         extra = [assembler]
-    index = fit_label_index(featurized, target)
-    model = classifier(kind, features_col, seed=seed).fit(_indexed(featurized, index))
+    featurized = featurized.select(target, features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        index = fit_label_index(featurized, target)
+        model = classifier(kind, features_col, seed=seed).fit(_indexed(featurized, index))
+    finally:
+        featurized.unpersist()
     return PipelineModel(stages=[*stages, *features.stages, *extra, model, decoder(index)])

@@ -42,10 +42,9 @@ def ngram_frequency(df: DataFrame, column: str, n: int = 2, name: str | None = N
     n-gram spans two documents.
     """
     name = name or {2: "bigram", 3: "trigram"}.get(n, f"gram{n}")
-    grams = tx.ngrams(tx.split_tokens_sql(f"`{column}`"), n)
+    tokens = filter_nonempty(df, column).select(tx.split_tokens(f"`{column}`").alias("gram_tokens"))
     return (
-        filter_nonempty(df, column)
-        .select(F.explode(grams).alias(name))
+        tokens.select(F.explode(tx.ngrams("gram_tokens", n)).alias(name))
         .groupBy(name)
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -32,7 +32,7 @@ def stop_words(ws: Workspace) -> list[str]:
 def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged corpus straight from the subsets, in the merged column order."""
     merged = co.merge_subsets(tables.read_subsets(spark, data_dir))
-    return merged.select(*MERGED_COLUMNS)
+    return co.spread(merged.select(*MERGED_COLUMNS))
 
 
 def merged_csv_path(ws: Workspace) -> str:

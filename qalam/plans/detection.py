@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qalam.functions.stylometry import FEATURE_COLUMNS
 from qalam.operators import metrics as me
 from qalam.operators import models as mo
 from qalam.plans import corpus as cp
@@ -30,13 +31,19 @@ DETECTORS = {
 }
 
 
-def detection_docs(ws: Workspace, split: str, labels=None) -> DataFrame:
+def detection_docs(ws: Workspace, split: str, labels=None, prepared: bool = False) -> DataFrame:
+    """Labelled texts of ``split`` with non-empty cleaned text.
+
+    With ``prepared`` the stored cleaned text and stylometric features come
+    along, for training; otherwise only the raw text, for scoring.
+    """
     docs = ws.spark.read.parquet(cp.labelled_features_path(ws)).where(
         (F.col("cleaned_text") != "") & (F.col("split") == split)
     )
     if labels is not None:
         docs = docs.where(F.col("label").isin(list(labels)))
-    return docs.select("record_id", "method", "label", "text")
+    extra = ["cleaned_text", *FEATURE_COLUMNS] if prepared else []
+    return docs.select("record_id", "method", "label", "text", *extra)
 
 
 def detector_path(ws: Workspace, name: str) -> str:
@@ -44,7 +51,8 @@ def detector_path(ws: Workspace, name: str) -> str:
 
     def build(path: str) -> None:
         model = mo.fit_text_classifier(
-            detection_docs(ws, "train"), "text", "label", kind, cp.stop_words(ws), with_stylometry=with_stylometry
+            detection_docs(ws, "train", prepared=True), "text", "label", kind, cp.stop_words(ws),
+            with_stylometry=with_stylometry, prepared=True,
         )
         model.write().overwrite().save(path)
 
@@ -127,8 +135,9 @@ def method_from_generated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.of(spark, data_dir)
 
     def build(path: str) -> None:
-        train = detection_docs(ws, "train", labels=["ai"])
-        mo.fit_text_classifier(train, "text", "method", "forest", cp.stop_words(ws)).write().overwrite().save(path)
+        train = detection_docs(ws, "train", labels=["ai"], prepared=True)
+        model = mo.fit_text_classifier(train, "text", "method", "forest", cp.stop_words(ws), prepared=True)
+        model.write().overwrite().save(path)
 
     model = PipelineModel.load(ws.stage("models/method_from_ai_text", build))
     scored = model.transform(detection_docs(ws, "val", labels=["ai"]))
@@ -147,8 +156,12 @@ def fit_text_classifier_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build(path: str) -> None:
         cleaned = spark.read.parquet(cp.cleaned_corpus_path(ws))
-        train = md.sp.assign_split(cleaned).where("split = 'train'").select("record_id", "method", "original_abstract")
-        model = mo.fit_text_classifier(train, "original_abstract", "method", "forest", cp.stop_words(ws))
+        train = md.sp.assign_split(cleaned).where("split = 'train'").select(
+            "record_id", "method", "original_abstract", F.col("fully_cleaned_abstract").alias("cleaned_text")
+        )
+        model = mo.fit_text_classifier(
+            train, "original_abstract", "method", "forest", cp.stop_words(ws), prepared=True
+        )
         model.write().overwrite().save(path)
 
     path = ws.stage("models/raw_text_method_forest", build)
