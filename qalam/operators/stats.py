@@ -101,23 +101,28 @@ def stop_word_usage(
     """Occurrences of each stop word per label, per thousand tokens of that label.
 
     Tokens are diacritic-free cleaning tokens before stop words are removed.
-    Only the stop-word tokens are exploded; the label totals are summed from
-    token counts, so the work is one pass and two tiny aggregates.
+    Each text is tokenized once and emits one row per stop-word hit plus one
+    row carrying its token count (word NULL), so hits and label totals come
+    from a single aggregate with one shuffle.
     """
     stop = sorted(set(stop_words))
     spark = labelled.sparkSession
     tokens = tx.tokenize(tx.strip_diacritics_sql(f"`{text}`"))
     per_row = labelled.select("label", tokens.alias("tokens"))
-    totals = per_row.groupBy("label").agg(F.sum(F.size("tokens")).cast("bigint").alias("label_tokens"))
-    hits = (
-        per_row.select("label", F.explode(F.filter("tokens", lambda t: t.isin(stop))).alias("word"))
-        .groupBy("label", "word")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
+    hits = F.transform(F.filter("tokens", lambda t: t.isin(stop)), lambda w: F.struct(w.alias("word"), F.lit(1).alias("n")))
+    total = F.array(F.struct(F.lit(None).cast("string").alias("word"), F.size("tokens").alias("n")))
+    sums = (
+        per_row.select("label", F.explode(F.concat(hits, total)).alias("e"))
+        .groupBy("label", F.col("e.word").alias("word"))
+        .agg(F.sum("e.n").cast("bigint").alias("n"))
     )
+    totals = sums.where(F.col("word").isNull()).select("label", F.col("n").alias("label_tokens"))
+    occurrences = sums.where(F.col("word").isNotNull()).select("label", "word", F.col("n").alias("occurrences"))
+    # The grid holds one row per requested label and stop word: both bounded lists.
     grid = spark.createDataFrame([(lab, w) for lab in labels for w in stop], "label string, word string")
     out = (
-        grid.join(F.broadcast(totals), "label", "left")
-        .join(hits, ["label", "word"], "left")
+        grid.join(totals, "label", "left")
+        .join(occurrences, ["label", "word"], "left")
         .select(
             "label",
             "word",
@@ -130,15 +135,24 @@ def stop_word_usage(
 
 
 def document_token_stats(labelled: DataFrame, stop_words: Iterable[str], text: str = "text") -> DataFrame:
-    """Characters, words, tokens and kept tokens of every text, row by row."""
+    """Characters, words, tokens and kept tokens of every text, row by row.
+
+    The token array is projected once and both token counts read it.
+    """
     t = f"coalesce(`{text}`, '')"
-    stop = list(stop_words)
-    return labelled.select(
-        *[c for c in labelled.columns if c != text],
+    keep = [c for c in labelled.columns if c != text]
+    staged = labelled.select(
+        *keep,
         F.char_length(F.expr(t)).cast("int").alias("chars"),
         F.size(tx.whitespace_words(t)).cast("int").alias("words"),
-        F.size(tx.tokenize(tx.strip_diacritics_sql(t))).cast("int").alias("tokens"),
-        F.size(tx.kept_tokens(t, stop)).cast("int").alias("kept_tokens"),
+        tx.tokenize(tx.strip_diacritics_sql(t)).alias("__tokens"),
+    )
+    return staged.select(
+        *keep,
+        "chars",
+        "words",
+        F.size("__tokens").cast("int").alias("tokens"),
+        F.size(tx.remove_stopwords("__tokens", list(stop_words))).cast("int").alias("kept_tokens"),
     )
 
 

@@ -99,11 +99,10 @@ def tfidf_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.of(spark, data_dir)
     ml_table_path(ws)
     model = PipelineModel.load(corpus_featurizer_path(ws))
-    featurized = model.transform(_documents(ws).select("record_id", CLEANED))
-    entries = fe.sparse_entries(featurized, ["record_id"], "raw_counts", "tfidf_features")
-    return entries.dropDuplicates(["record_id", "bucket"]).select(
-        "record_id", F.col("bucket").cast("int"), "tf", "weight"
-    )
+    # Copies of a record carry the same text, so one copy per record is featurised.
+    docs = _documents(ws).select("record_id", CLEANED).dropDuplicates(["record_id"])
+    entries = fe.sparse_entries(model.transform(docs), ["record_id"], "raw_counts", "tfidf_features")
+    return entries.select("record_id", F.col("bucket").cast("int"), "tf", "weight")
 
 
 def split_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,11 +138,9 @@ def tfidf_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's term counts weighted by IDF fitted on train only."""
     ws = Workspace.of(spark, data_dir)
     model = train_only_featurizer(ws)
-    docs = spark.read.parquet(splits_path(ws)).select("record_id", "split", CLEANED)
+    docs = spark.read.parquet(splits_path(ws)).select("record_id", "split", CLEANED).dropDuplicates(["record_id"])
     entries = fe.sparse_entries(model.transform(docs), ["record_id", "split"], "raw_counts", "train_tfidf")
-    return entries.dropDuplicates(["record_id", "bucket"]).select(
-        "record_id", "split", F.col("bucket").cast("int"), "tf", "weight"
-    )
+    return entries.select("record_id", "split", F.col("bucket").cast("int"), "tf", "weight")
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
