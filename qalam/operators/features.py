@@ -11,7 +11,7 @@ corpus size. Vectors stay sparse throughout.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, IDFModel, Tokenizer
+from pyspark.ml.feature import IDF, HashingTF, IDFModel, SQLTransformer, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +27,21 @@ def tfidf_pipeline(
     output_col: str = "tfidf_features",
     num_features: int = NUM_FEATURES,
 ) -> Pipeline:
-    """Tokenize, hash into ``num_features`` buckets, weight by IDF."""
+    """Tokenize, hash into ``num_features`` buckets, weight by IDF.
+
+    ``Tokenizer`` splits at each ASCII whitespace character, so inner empty
+    terms stay; but it turns an empty text into one empty term. The second
+    stage makes an empty text an empty document, with no terms at all.
+    """
     return Pipeline(
         stages=[
             Tokenizer(inputCol=text_col, outputCol=terms_col),
+            SQLTransformer(
+                statement=(
+                    f"SELECT * EXCEPT (`{terms_col}`), CASE WHEN `{text_col}` = '' "
+                    f"THEN CAST(array() AS ARRAY<STRING>) ELSE `{terms_col}` END AS `{terms_col}` FROM __THIS__"
+                )
+            ),
             HashingTF(inputCol=terms_col, outputCol=counts_col, numFeatures=num_features),
             IDF(inputCol=counts_col, outputCol=output_col),
         ]

@@ -71,6 +71,13 @@ def test_bucket_examples(spark):
     assert sorted(r.bucket for r in entries.collect()) == [156, 1467, 2100, 2976]
 
 
+def test_empty_text_is_an_empty_document(spark):
+    df = spark.createDataFrame([("a",), ("",), ("  ",)], "t string")
+    model = fe.tfidf_pipeline("t").fit(df)
+    rows = {r.t: r.raw_counts.numNonzeros() for r in model.transform(df).collect()}
+    assert rows == {"a": 1, "": 0, "  ": 0}
+
+
 def test_idf_example(spark):
     df = spark.createDataFrame([("a a abc",), ("a",), ("a abcd",)], "t string")
     model = fe.tfidf_pipeline("t").fit(df)

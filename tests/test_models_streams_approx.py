@@ -198,3 +198,21 @@ def test_approx_quantile_ranks(spark, sf001):
         first = vals.index(r.value) + 1
         last = n - vals[::-1].index(r.value)
         assert first <= hi and last >= lo
+
+
+def test_stream_tfidf_equals_batch_and_skips_empty_texts(spark, sf001):
+    from qalam.functions import text as tx
+    from qalam.operators import features as fe
+    from qalam.plans import modeling as md
+
+    ws = Workspace.of(spark, sf001)
+    incoming = tables.read_table(spark, sf001, "incoming_abstracts").select("event_id", "text")
+    cleaned = incoming.withColumn(md.CLEANED, tx.clean_and_stem("text", corpus.stop_words(ws)))
+    featurizer = PipelineModel.load(md.corpus_featurizer_path(ws))
+    batch = fe.sparse_entries(featurizer.transform(cleaned), ["event_id"], "raw_counts", "tfidf_features")
+    batch = batch.withColumn("bucket", F.col("bucket").cast("int"))
+    got = streams.stream_tfidf_features(spark, sf001)
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+    empty_ids = {r.event_id for r in cleaned.where(F.col(md.CLEANED) == "").collect()}
+    assert empty_ids, "the incoming table should hold texts that clean to nothing"
+    assert not empty_ids & {r.event_id for r in got.select("event_id").distinct().collect()}
