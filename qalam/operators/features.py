@@ -67,6 +67,17 @@ def idf_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "bucket int, df bigint, idf double")
 
 
+def to_dense(df: DataFrame, vector_col: str, output_col: str) -> DataFrame:
+    """Copy a vector column to a dense vector column with the same values.
+
+    Only for consumers that need dense input: a dense 5,000-slot row is 40 KB,
+    while the sparse form holds just the document's buckets.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    return df.withColumn(output_col, array_to_vector(vector_to_array(F.col(vector_col))))
+
+
 def vector_struct(col: str):
     """The stored form of an ML vector: type, size, indices and values."""
     return F.from_json(F.to_json(F.struct(F.col(col).alias("v"))), _SPARSE_SCHEMA).getField("v")

@@ -51,6 +51,29 @@ def assign_split(df: DataFrame, key: str = "record_id", seed: int = 42, column:
     return df.withColumn(column, split_label(key, seed))
 
 
+def split_tables(
+    df: DataFrame,
+    key: str = "record_id",
+    seed: int = 42,
+    weights: Sequence[float] = SPLIT_WEIGHTS,
+    names: Sequence[str] = SPLIT_NAMES,
+    method: str = "hash",
+) -> dict[str, DataFrame]:
+    """The split as one DataFrame per split name.
+
+    ``method="hash"`` (the default) cuts by the key hash above. ``"random"``
+    uses ``randomSplit``, which draws per partition: the same seed can give a
+    different split if the input is partitioned differently, and copies of a
+    record may land in different splits.
+    """
+    if method == "hash":
+        labelled = df.withColumn("__split", split_label(key, seed, weights, names))
+        return {name: labelled.where(F.col("__split") == name).drop("__split") for name in names}
+    if method == "random":
+        return dict(zip(names, df.randomSplit(list(weights), seed=seed)))
+    raise ValueError("method must be 'hash' or 'random'")
+
+
 def split_counts(df: DataFrame, column: str = "split", total: str = "all") -> DataFrame:
     """Rows per split plus a total row, which is present even with no rows."""
     per_split = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))

@@ -1,0 +1,23 @@
+"""Parquet sink and source for stage tables, vectors included."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as Parquet; ML vectors are stored in their struct form.
+
+    ``partition_by`` writes one folder per value, so a later filter on those
+    columns reads only the matching folders.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)

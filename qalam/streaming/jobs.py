@@ -76,14 +76,21 @@ def append_to_parquet(
     return _finish(writer.start(), until_stopped=not available_now)
 
 
-def start_append(stream: DataFrame, output_dir: str, checkpoint_dir: str, name: str | None = None) -> StreamingQuery:
-    """Start appending ``stream`` to a Parquet folder on the default trigger; runs until stopped."""
-    writer = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+def start_append(
+    stream: DataFrame, output_dir: str | None, checkpoint_dir: str, name: str | None = None, sink: str = "parquet"
+) -> StreamingQuery:
+    """Start appending ``stream`` on the default trigger; runs until stopped.
+
+    ``sink="parquet"`` appends to ``output_dir`` exactly once; ``sink="console"``
+    prints each micro-batch on the driver, for watching a small stream.
+    """
+    writer = stream.writeStream.format(sink).outputMode("append").option("checkpointLocation", checkpoint_dir)
+    if sink == "parquet":
+        writer = writer.option("path", output_dir)
+    elif sink == "console":
+        writer = writer.option("truncate", "false")
+    else:
+        raise ValueError("sink must be 'parquet' or 'console'")
     if name:
         writer = writer.queryName(name)
     return writer.start()

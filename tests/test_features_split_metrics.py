@@ -173,3 +173,21 @@ def test_label_index_example(spark):
     assert got == [0.0, 1.0, 2.0, 3.0]
     table = {r.m: (r.label_index, r.train_rows) for r in mo.label_index_table(train, "m", index).collect()}
     assert table == {"x": (0.0, 2), "y": (1.0, 1), "z": (2.0, 1)}
+
+
+def test_to_dense_keeps_values(spark):
+    df = spark.createDataFrame([("a abc a",)], "t string")
+    out = fe.to_dense(fe.tfidf_pipeline("t").fit(df).transform(df), "raw_counts", "dense").first()
+    assert out.dense.toArray().tolist() == out.raw_counts.toArray().tolist()
+    assert out.dense.toArray()[1467] == 2.0
+
+
+def test_split_tables_hash_and_random(spark):
+    keys = spark.range(0, 2000).withColumnRenamed("id", "record_id")
+    hashed = sp.split_tables(keys)
+    assert sum(t.count() for t in hashed.values()) == 2000
+    assert {r.record_id for r in hashed["val"].collect()} == {
+        k for k in range(2000) if python_split(k) == "val"
+    }
+    drawn = sp.split_tables(keys, method="random")
+    assert sum(t.count() for t in drawn.values()) == 2000
