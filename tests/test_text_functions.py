@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from qalam.functions import text as tx
 from qalam.functions.stylometry import FEATURE_COLUMNS, stylometric_features
