@@ -120,3 +120,18 @@ def label_distribution(labelled: DataFrame, by: Sequence[str] = ("method", "labe
 def label_counts(labelled: DataFrame, label: str = "label") -> DataFrame:
     """Rows per label, NULL texts and repeats included."""
     return labelled.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
+
+
+def delivery_counts(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """Rows, distinct keys, keys delivered more than once and extra copies, per group.
+
+    Copies are counted per key first (a partial aggregate in each task, so a
+    key with very many copies cannot overload one reducer), then summed per group.
+    """
+    per_key = df.groupBy(*by, key).agg(F.count(F.lit(1)).alias("copies"))
+    return per_key.groupBy(*by).agg(
+        F.sum("copies").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_records"),
+        F.count(F.when(F.col("copies") > 1, 1)).cast("bigint").alias("repeated_records"),
+        F.sum(F.col("copies") - 1).cast("bigint").alias("extra_copies"),
+    )

@@ -193,3 +193,8 @@ def stylometry_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         *[F.avg(F.col(c).cast("double")).alias(alias) for alias, c in names.items()],
     )
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subset: rows, distinct records, records delivered more than once, extra copies."""
+    return co.delivery_counts(merged_rows(spark, data_dir), "record_id", by=["method"])
