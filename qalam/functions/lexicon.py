@@ -18,6 +18,13 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 
+# Whitespace Python's int() allows around a number: the set above without the
+# information separators U+001C-U+001F, which int() rejects.
+INT_WHITESPACE_CLASS = (
+    r"\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+)
+
 # A whitespace-separated word: a maximal run of non-whitespace characters.
 WORD_PATTERN = f"[^{WHITESPACE_CLASS}]+"
 

@@ -96,7 +96,7 @@ def split_tokens_sql(x: str) -> str:
 def ngrams_sql(tokens: str, n: int) -> str:
     """Adjacent runs of ``n`` tokens joined by one space; [] below ``n`` tokens.
 
-    ``tokens`` should name a column (or another cheap reference): it is read
+    ``tokens`` should name a column (or another cheap expression): it is read
     once per shifted copy, and each copy is zipped with the previous ones.
     """
     if n < 1:

@@ -18,6 +18,7 @@ from qalam.functions import lexicon as lx
 from qalam.functions import text as tx
 
 _EDGE_WHITESPACE = f"^[{lx.WHITESPACE_CLASS}]+|[{lx.WHITESPACE_CLASS}]+$"
+_NUMBER_EDGE_WHITESPACE = f"^[{lx.INT_WHITESPACE_CLASS}]+|[{lx.INT_WHITESPACE_CLASS}]+$"
 # An integer as Python's int() reads it, once digits are ASCII: an optional
 # sign, then digits with single underscores allowed between them.
 _INTEGER = r"^[+-]?[0-9](?:_?[0-9])*$"
@@ -38,13 +39,14 @@ def parse_count_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """Parse ``word<TAB>count`` lines into (word, value), dropping bad lines.
 
     The line is stripped of whitespace at both ends and cut at its first tab.
-    The rest must be an integer after trimming: optional sign, decimal digits
-    of any script, single underscores between digits.
+    The rest must be an integer as Python's ``int`` reads it: whitespace
+    around it (not U+001C-U+001F), an optional sign, decimal digits of any
+    script, single underscores between digits.
     """
     source, target = lx.decimal_digits()
     stripped = F.regexp_replace(F.col(f"`{column}`"), _EDGE_WHITESPACE, "")
     parts = lines.select(F.split(stripped, "\t", 2).alias("parts"))
-    rest = F.regexp_replace(F.get(F.col("parts"), 1), _EDGE_WHITESPACE, "")
+    rest = F.regexp_replace(F.get(F.col("parts"), 1), _NUMBER_EDGE_WHITESPACE, "")
     digits = F.translate(rest, source, target)
     parsed = parts.select(
         F.get(F.col("parts"), 0).alias("word"),

@@ -29,7 +29,7 @@ INCOMING_FILES = "incoming_abstracts.parquet"
 
 
 def incoming_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incoming abstracts of ``data_dir`` read as a stream, one file per trigger."""
+    """The incoming abstracts of ``data_dir`` read as a stream."""
     return js.file_stream(spark, data_dir, tables.INCOMING_SCHEMA, glob=INCOMING_FILES)
 
 

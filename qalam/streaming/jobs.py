@@ -23,13 +23,15 @@ def file_stream(
     spark: SparkSession,
     folder: str,
     schema: str | StructType,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     glob: str | None = None,
 ) -> DataFrame:
     """A stream of the Parquet files landing in ``folder``.
 
-    ``glob`` limits the files to those whose name matches it, for a folder
-    that also holds other tables.
+    Each micro-batch takes at most ``max_files_per_trigger`` new files, which
+    bounds the work of one batch when a backlog has built up. ``glob`` limits
+    the files to those whose name matches it, for a folder that also holds
+    other tables.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:

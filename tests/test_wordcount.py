@@ -30,7 +30,7 @@ def python_merge(lines):
 ODD_LINES = [
     "a\t2", "b\t1", "junk", "a\t3", "c\tx", "d\t1\t2", "", "   ", "e\t", "\t5", "f \t4", "g\t 7 ",
     "h\t+2", "h\t-1", "i\t1_000", "j\t1__0", "k\t_1", "l\t1.5", "m\t٣٤", "n\t۵", "  o\t1 \r",
-    "None\t0", "p\t１２", "q\t+ 3", "r\t9999999999",
+    "None\t0", "p\t１２", "q\t+ 3", "r\t9999999999", "s\t\x1c5", "t\t\u30005", "u\t\x855", "v\t5\u200b",
 ]
 
 
