@@ -60,10 +60,16 @@ def detector_path(ws: Workspace, name: str) -> str:
 
 
 def detector_predictions(ws: Workspace, name: str) -> DataFrame:
-    """Validation texts (repeats included) scored by the saved detector."""
-    model = PipelineModel.load(detector_path(ws, name))
-    scored = model.transform(detection_docs(ws, "val"))
-    return scored.select("record_id", "label", F.col(mo.PREDICTED).alias("prediction"))
+    """Validation texts (repeats included) scored by the saved detector, once per run."""
+
+    def build(path: str) -> None:
+        model = PipelineModel.load(detector_path(ws, name))
+        scored = model.transform(detection_docs(ws, "val"))
+        scored.select("record_id", "label", F.col(mo.PREDICTED).alias("prediction")).write.mode(
+            "overwrite"
+        ).parquet(path)
+
+    return ws.spark.read.parquet(ws.stage(f"predictions/detect_{name}/val", build))
 
 
 def _detect(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

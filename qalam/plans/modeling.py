@@ -74,10 +74,19 @@ def model_path(ws: Workspace, kind: str) -> str:
 
 
 def predictions(ws: Workspace, kind: str, split: str = "val", model: PipelineModel | None = None) -> DataFrame:
-    """All rows of ``split`` (repeats included) scored by the saved ``kind`` model."""
-    model = model or PipelineModel.load(model_path(ws, kind))
-    scored = model.transform(split_rows(ws, split))
-    return scored.select("record_id", TARGET, F.col(mo.PREDICTED).alias("prediction"))
+    """All rows of ``split`` (repeats included) scored by the saved ``kind`` model.
+
+    Scored once per run and written, so reports and metrics read the table.
+    """
+
+    def build(path: str) -> None:
+        scorer = model or PipelineModel.load(model_path(ws, kind))
+        scored = scorer.transform(split_rows(ws, split))
+        scored.select("record_id", TARGET, F.col(mo.PREDICTED).alias("prediction")).write.mode(
+            "overwrite"
+        ).parquet(path)
+
+    return ws.spark.read.parquet(ws.stage(f"predictions/{kind}/{split}", build))
 
 
 def report(pred: DataFrame, what: str) -> DataFrame:
