@@ -191,3 +191,20 @@ def test_split_tables_hash_and_random(spark):
     }
     drawn = sp.split_tables(keys, method="random")
     assert sum(t.count() for t in drawn.values()) == 2000
+
+
+def test_tfidf_train_fit_brute_force(spark, sf001):
+    ws = Workspace.of(spark, sf001)
+    docs = spark.read.parquet(modeling.splits_path(ws)).select("record_id", "split", "fully_cleaned_abstract").collect()
+    train = [r for r in docs if r.split == "train"]
+    df_count = collections.Counter()
+    for r in train:
+        df_count.update({bucket(t) for t in java_terms(r.fully_cleaned_abstract)})
+    n = len(train)
+    per_doc = {r.record_id: (r.split, collections.Counter(bucket(t) for t in java_terms(r.fully_cleaned_abstract))) for r in docs}
+    got = modeling.tfidf_train_fit(spark, sf001).collect()
+    assert len(got) == sum(len(c) for _, c in per_doc.values())
+    for r in got:
+        split, counts = per_doc[r.record_id]
+        assert r.split == split and r.tf == counts[r.bucket]
+        assert math.isclose(r.weight, r.tf * math.log((n + 1) / (df_count.get(r.bucket, 0) + 1)), rel_tol=1e-12)

@@ -216,3 +216,36 @@ def test_stream_tfidf_equals_batch_and_skips_empty_texts(spark, sf001):
     empty_ids = {r.event_id for r in cleaned.where(F.col(md.CLEANED) == "").collect()}
     assert empty_ids, "the incoming table should hold texts that clean to nothing"
     assert not empty_ids & {r.event_id for r in got.select("event_id").distinct().collect()}
+
+
+def test_incoming_accuracy_recounts_scored_rows(spark, sf001):
+    scored = detection.batch_score_incoming(spark, sf001).collect()
+    assert len({r.event_id for r in scored}) == len(scored)
+    per_channel = collections.defaultdict(list)
+    for r in scored:
+        per_channel[r.channel].append(r)
+    got = {r.channel: r for r in detection.incoming_detection_accuracy(spark, sf001).collect()}
+    assert set(got) == set(per_channel)
+    for channel, rows in per_channel.items():
+        g = got[channel]
+        assert g.rows == len(rows)
+        assert g.ai_rows == sum(r.label == "ai" for r in rows)
+        assert g.predicted_ai == sum(r.prediction == "ai" for r in rows)
+        assert math.isclose(g.accuracy, sum(r.label == r.prediction for r in rows) / len(rows))
+
+
+def test_test_split_row_scores_do_not_depend_on_other_rows(spark, sf001):
+    from qalam.plans import modeling as md
+
+    ws = Workspace.of(spark, sf001)
+    full = {r.record_id: r.prediction for r in md.score_test_split(spark, sf001).collect()}
+    model = PipelineModel.load(md.model_path(ws, "forest"))
+    alone = model.transform(md.split_rows(ws, "test").where(F.col("method") == "title"))
+    for r in alone.select("record_id", mo.PREDICTED).collect():
+        assert full[r.record_id] == r[mo.PREDICTED]
+
+
+def test_method_from_machine_text_beats_majority(spark, sf001):
+    rows = detection.method_from_generated_text(spark, sf001).collect()
+    accuracy = sum(r.method == r.prediction for r in rows) / len(rows)
+    assert accuracy > _majority_share(rows, "method")
