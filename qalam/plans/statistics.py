@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qalam.operators import stats as st
+from qalam.operators.corpus import spread
 from qalam.operators import wordcount as wc
 from qalam.plans import corpus as cp
 from qalam.plans.workspace import Workspace
@@ -134,6 +135,6 @@ def word_count_mapreduce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of valid counts per word over all mapper output lines."""
-    return wc.merge_word_counts(tables.read_table(spark, data_dir, "count_lines"))
+    return wc.merge_word_counts(spread(tables.read_table(spark, data_dir, "count_lines")))
 
 
