@@ -27,7 +27,6 @@ from qalam.plans.workspace import Workspace
 
 CLEANED = "fully_cleaned_abstract"
 TARGET = "method"
-MODEL_NAMES = {"logistic": "logistic", "forest": "forest", "svm": "svm"}
 
 
 def _documents(ws: Workspace) -> DataFrame:
@@ -70,7 +69,7 @@ def model_path(ws: Workspace, kind: str) -> str:
         model.write().overwrite().save(path)
         ws.value(f"fitted/{kind}", lambda: model)
 
-    return ws.stage(f"models/{MODEL_NAMES[kind]}", build)
+    return ws.stage(f"models/{kind}", build)
 
 
 def predictions(ws: Workspace, kind: str, split: str = "val", model: PipelineModel | None = None) -> DataFrame:
