@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalam.functions import text as tx
-from qalam.functions.stylometry import stylometric_features
+from qalam.functions.stylometry import FEATURE_COLUMNS, stylometric_features
 from qalam.operators import corpus as co
 from qalam.operators import split as sp
 from qalam.plans.workspace import Workspace
@@ -81,16 +81,30 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_features_path(ws: Workspace) -> str:
-    """Labelled rows with cleaned text, six stylometric features and split, in one pass."""
+    """Labelled rows with cleaned text, six stylometric features and split.
+
+    The human rows reuse the cleaned text and features that the features
+    stage already computed for ``original_abstract``; only the machine texts
+    are cleaned and featurised here, so no text is processed twice. (The
+    CSV round trip may have turned an empty text into NULL; both clean to ''
+    and have all-zero features.)
+    """
 
     def build(path: str) -> None:
-        labelled = labelled_rows(ws.spark, ws.data_dir).withColumn(
-            "cleaned_text", tx.clean_and_stem("text", stop_words(ws))
+        feats = ws.spark.read.parquet(features_path(ws))
+        keep = ["record_id", "paper_id", "method"]
+        human = feats.select(
+            *keep, F.lit("human").alias("label"), F.col("original_abstract").alias("text"),
+            F.col("fully_cleaned_abstract").alias("cleaned_text"), *FEATURE_COLUMNS,
         )
-        feats = stylometric_features(labelled, "text").withColumns(
+        machine = feats.select(
+            *keep, F.lit("ai").alias("label"), F.col("allam_generated_abstract").alias("text")
+        ).withColumn("cleaned_text", tx.clean_and_stem("text", stop_words(ws)))
+        machine = stylometric_features(machine, "text")
+        labelled = human.unionByName(machine).withColumns(
             {"has_words": tx.has_non_whitespace("text"), "split": sp.split_label("record_id")}
         )
-        feats.write.mode("overwrite").parquet(path)
+        labelled.write.mode("overwrite").parquet(path)
 
     return ws.stage("labelled_features", build)
 
