@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from qalam.functions import text as tx
 from qalam.functions.stylometry import is_noun, is_verb
-from qalam.operators.corpus import filter_nonempty
 
 
 def cleaned_word_rows(df: DataFrame, column: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per word of a cleaned text (split on spaces, empties dropped)."""
-    return filter_nonempty(df, column).select(
-        *keep, F.explode(tx.cleaned_words(f"`{column}`")).alias("word")
-    )
+    """One row per word of a cleaned text (split on spaces, empties dropped).
+
+    NULL and '' texts give no words, so no filter is needed; a filter on a
+    computed text column would be pushed below the projection and make Spark
+    evaluate the whole cleaning expression twice.
+    """
+    return df.select(*keep, F.explode(tx.cleaned_words(f"`{column}`")).alias("word"))
 
 
 def word_frequency(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -39,10 +41,13 @@ def ngram_frequency(df: DataFrame, column: str, n: int = 2, name: str | None = N
     """Occurrences of each run of ``n`` adjacent tokens within one document.
 
     Tokens come from splitting on single spaces with empty pieces kept; no
-    n-gram spans two documents.
+    n-gram spans two documents. NULL texts give no tokens; a '' text gives
+    one empty token, so no n-gram of two or more; neither needs a filter.
     """
+    if n < 2:
+        raise ValueError("n-grams start at two tokens; use word_frequency for single words")
     name = name or {2: "bigram", 3: "trigram"}.get(n, f"gram{n}")
-    tokens = filter_nonempty(df, column).select(tx.split_tokens(f"`{column}`").alias("gram_tokens"))
+    tokens = df.select(tx.split_tokens(f"`{column}`").alias("gram_tokens"))
     return (
         tokens.select(F.explode(tx.ngrams("gram_tokens", n)).alias(name))
         .groupBy(name)
@@ -156,6 +161,21 @@ def document_token_stats(labelled: DataFrame, stop_words: Iterable[str], text: s
     )
 
 
+def stemmed_word_frequency(df: DataFrame, text: str, stop_words: Iterable[str]) -> DataFrame:
+    """Occurrences of each cleaned, stemmed word, straight from raw text.
+
+    Equal to :func:`word_frequency` over the fully cleaned text, but the
+    surface tokens are counted first and each distinct token is stemmed once,
+    so the stemming work follows the vocabulary instead of the corpus; the
+    second aggregate runs over the vocabulary only.
+    """
+    return (
+        stem_vocabulary(df, text, stop_words)
+        .groupBy(F.col("stem").alias("word"))
+        .agg(F.sum("occurrences").cast("bigint").alias("count"))
+    )
+
+
 def stem_vocabulary(df: DataFrame, text: str, stop_words: Iterable[str]) -> DataFrame:
     """Every distinct kept token with its stem and occurrences.
 

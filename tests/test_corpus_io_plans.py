@@ -116,3 +116,22 @@ def test_filter_and_columns_reach_the_scan(spark, sf001):
 def test_word_counts_aggregate_before_shuffle(spark, sf001):
     plan = _plan(statistics.word_frequency(spark, sf001))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_stemmed_word_frequency_equals_counting_cleaned_text(spark, sf001):
+    from qalam.plans.workspace import Workspace
+
+    ws = Workspace.of(spark, sf001)
+    merged = corpus.merged_rows(spark, sf001)
+    fast = st.stemmed_word_frequency(merged, "original_abstract", corpus.stop_words(ws))
+    want = statistics.word_frequency(spark, sf001)
+    assert fast.exceptAll(want).count() == 0 and want.exceptAll(fast).count() == 0
+
+
+def test_counting_does_not_filter_on_computed_text(spark, sf001):
+    from qalam.functions import text as tx
+
+    merged = corpus.merged_rows(spark, sf001)
+    cleaned = merged.select(tx.clean_and_stem("original_abstract", ["في"]).alias("c"))
+    plan = _plan(st.word_frequency(cleaned, "c"))
+    assert plan.count("regexp_extract_all") == 1
