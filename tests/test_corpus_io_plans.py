@@ -108,9 +108,23 @@ def test_per_label_top_k_limits_before_shuffle(spark, sf001):
 
 
 def test_filter_and_columns_reach_the_scan(spark, sf001):
-    plan = _plan(statistics.word_frequency(spark, sf001))
-    assert "PushedFilters: [IsNotNull(fully_cleaned_abstract), Not(EqualTo(fully_cleaned_abstract,))]" in plan
-    assert "ReadSchema: struct<fully_cleaned_abstract:string>" in plan
+    from qalam.plans import modeling
+    from qalam.plans.workspace import Workspace
+
+    ws = Workspace.of(spark, sf001)
+    docs = _plan(modeling._documents(ws).select("record_id", "fully_cleaned_abstract"))
+    assert "PushedFilters: [IsNotNull(fully_cleaned_abstract), Not(EqualTo(fully_cleaned_abstract,))]" in docs
+    assert "ReadSchema: struct<record_id:bigint,fully_cleaned_abstract:string>" in docs
+    words = _plan(statistics.word_frequency(spark, sf001))
+    assert "ReadSchema: struct<fully_cleaned_abstract:string>" in words
+
+
+def test_split_reads_prune_partitions(spark, sf001):
+    from qalam.plans import modeling
+    from qalam.plans.workspace import Workspace
+
+    plan = _plan(modeling.split_rows(Workspace.of(spark, sf001), "train"))
+    assert "PartitionFilters: [isnotnull(split" in plan and "(split#" in plan and "= train)" in plan
 
 
 def test_word_counts_aggregate_before_shuffle(spark, sf001):
