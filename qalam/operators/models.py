@@ -149,20 +149,27 @@ def fit_text_classifier(
     if with_stylometry:
         stages.append(stylometry_stage(text_col))
     rows = train if prepared else PipelineModel(stages=stages).transform(train)
-    rows = rows.where(F.col("cleaned_text") != "")
-    features = tfidf_pipeline("cleaned_text").fit(rows)
-    featurized = features.transform(rows)
-    features_col = "tfidf_features"
-    extra: list = []
-    if with_stylometry:
-        assembler = VectorAssembler(inputCols=["tfidf_features", *FEATURE_COLUMNS], outputCol="all_features")
-        featurized = assembler.transform(featurized)
-        features_col = "all_features"
-        extra = [assembler]
-    featurized = featurized.select(target, features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    # Persist before filtering: a filter on the computed cleaned text would
+    # otherwise be pushed below the cleaning and evaluate it twice.
+    rows = rows.select(target, "cleaned_text", *(FEATURE_COLUMNS if with_stylometry else []))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    featurized = None
     try:
+        documents = rows.where(F.col("cleaned_text") != "")
+        features = tfidf_pipeline("cleaned_text").fit(documents)
+        featurized = features.transform(documents)
+        features_col = "tfidf_features"
+        extra: list = []
+        if with_stylometry:
+            assembler = VectorAssembler(inputCols=["tfidf_features", *FEATURE_COLUMNS], outputCol="all_features")
+            featurized = assembler.transform(featurized)
+            features_col = "all_features"
+            extra = [assembler]
+        featurized = featurized.select(target, features_col).persist(StorageLevel.MEMORY_AND_DISK)
         index = fit_label_index(featurized, target)
         model = classifier(kind, features_col, seed=seed).fit(_indexed(featurized, index))
     finally:
-        featurized.unpersist()
+        if featurized is not None:
+            featurized.unpersist()
+        rows.unpersist()
     return PipelineModel(stages=[*stages, *features.stages, *extra, model, decoder(index)])

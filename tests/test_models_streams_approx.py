@@ -249,3 +249,13 @@ def test_method_from_machine_text_beats_majority(spark, sf001):
     rows = detection.method_from_generated_text(spark, sf001).collect()
     accuracy = sum(r.method == r.prediction for r in rows) / len(rows)
     assert accuracy > _majority_share(rows, "method")
+
+
+def test_raw_text_training_equals_training_on_stored_cleaning(spark, sf001):
+    ws = Workspace.of(spark, sf001)
+    raw = mo.fit_text_classifier(detection.detection_docs(ws, "train"), "text", "label", "forest", corpus.stop_words(ws))
+    saved = PipelineModel.load(detection.detector_path(ws, "forest"))
+    val = detection.detection_docs(ws, "val")
+    a = sorted(map(tuple, raw.transform(val).select("record_id", "label", mo.PREDICTED).collect()))
+    b = sorted(map(tuple, saved.transform(val).select("record_id", "label", mo.PREDICTED).collect()))
+    assert a == b
