@@ -206,9 +206,10 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         path = ws.path(f"roundtrip/{kind}")
         fitted.write().overwrite().save(path)
         loaded = PipelineModel.load(path)
-        before = fitted.transform(val).select("record_id", F.col(mo.PREDICTED).alias("before")).dropDuplicates(["record_id"])
-        after = loaded.transform(val).select("record_id", F.col(mo.PREDICTED).alias("after")).dropDuplicates(["record_id"])
-        parts.append(before.join(after, "record_id").select(F.lit(kind).alias("model"), "record_id", "before", "after"))
+        # One pass, no join: the loaded copy scores the rows the fitted one just scored.
+        before = fitted.transform(val).select("record_id", "tfidf_features", F.col(mo.PREDICTED).alias("before"))
+        both = loaded.transform(before).select("record_id", "before", F.col(mo.PREDICTED).alias("after"))
+        parts.append(both.dropDuplicates(["record_id"]).select(F.lit(kind).alias("model"), "record_id", "before", "after"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
