@@ -128,6 +128,44 @@ def running_counts(
     return _finish(writer.start(), until_stopped=not available_now)
 
 
+def transform_in_batches(
+    stream: DataFrame,
+    transform,
+    output_dir: str,
+    checkpoint_dir: str,
+    name: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Apply a batch-only ``transform`` to each micro-batch and append its rows.
+
+    For models whose ``transform`` does not accept a streaming DataFrame (a
+    one-versus-rest model, for one). Micro-batch ``b`` is written to
+    ``output_dir/batch_id=b``, replacing that folder if the batch is replayed,
+    so each row lands once; read the rows with :func:`read_batches`.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        transform(batch).write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
+    if name:
+        writer = writer.queryName(name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return _finish(writer.start(), until_stopped=not available_now)
+
+
+def read_batches(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
+    """Rows written by :func:`transform_in_batches`, without the batch id."""
+    columns = [f.strip().split()[0] for f in schema.split(",")]
+    try:
+        return spark.read.parquet(output_dir).select(*columns)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def latest_counts(spark: SparkSession, output_dir: str, keys: list[str], schema: str) -> DataFrame:
     """The latest running count per key written by :func:`running_counts`."""
     try:

@@ -259,3 +259,26 @@ def test_raw_text_training_equals_training_on_stored_cleaning(spark, sf001):
     a = sorted(map(tuple, raw.transform(val).select("record_id", "label", mo.PREDICTED).collect()))
     b = sorted(map(tuple, saved.transform(val).select("record_id", "label", mo.PREDICTED).collect()))
     assert a == b
+
+
+def test_svm_scores_a_stream_in_micro_batches(spark, sf001):
+    from qalam.functions import text as tx
+    from qalam.plans import modeling as md
+
+    ws = Workspace.of(spark, sf001)
+    featurizer = PipelineModel.load(md.corpus_featurizer_path(ws))
+    svm = PipelineModel.load(md.model_path(ws, "svm"))
+
+    def featurize(df):
+        return featurizer.transform(df.withColumn(md.CLEANED, tx.clean_and_stem("text", corpus.stop_words(ws))))
+
+    def score(batch):
+        return svm.transform(batch).select("event_id", F.col(mo.PREDICTED).alias("prediction"))
+
+    run = new_run_dir(spark, "test-svm-stream")
+    stream = featurize(js.file_stream(spark, sf001, tables.INCOMING_SCHEMA, glob="incoming_abstracts.parquet"))
+    js.transform_in_batches(stream, score, f"{run}/out", f"{run}/ckpt")
+    js.transform_in_batches(stream, score, f"{run}/out", f"{run}/ckpt")
+    got = js.read_batches(spark, f"{run}/out", "event_id bigint, prediction string")
+    batch = score(featurize(tables.read_table(spark, sf001, "incoming_abstracts")))
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
