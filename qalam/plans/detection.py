@@ -118,11 +118,20 @@ def score_incoming(ws: Workspace, incoming: DataFrame) -> DataFrame:
 
 
 def batch_score_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every submitted abstract scored by the saved detector, once per event."""
+    """Every submitted abstract scored by the saved detector, once per event.
+
+    Scored once per run and written; the per-channel report reads the table.
+    """
     ws = Workspace.of(spark, data_dir)
-    incoming = tables.read_table(spark, data_dir, "incoming_abstracts").select("event_id", "channel", "label", "text")
-    scored = score_incoming(ws, incoming).select("event_id", "channel", "label", "prediction")
-    return scored.dropDuplicates(["event_id"])
+
+    def build(path: str) -> None:
+        incoming = tables.read_table(spark, data_dir, "incoming_abstracts").select(
+            "event_id", "channel", "label", "text"
+        )
+        scored = score_incoming(ws, incoming).select("event_id", "channel", "label", "prediction")
+        scored.dropDuplicates(["event_id"]).write.mode("overwrite").parquet(path)
+
+    return spark.read.parquet(ws.stage("scored_incoming", build))
 
 
 def incoming_detection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
