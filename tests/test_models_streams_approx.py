@@ -282,3 +282,14 @@ def test_svm_scores_a_stream_in_micro_batches(spark, sf001):
     got = js.read_batches(spark, f"{run}/out", "event_id bigint, prediction string")
     batch = score(featurize(tables.read_table(spark, sf001, "incoming_abstracts")))
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_heavy_hitters_edge_cases(spark):
+    from qalam.operators import approx as ap
+
+    empty = spark.createDataFrame([], "word string")
+    assert ap.heavy_hitters(empty, "word").count() == 0
+    # Made-up words: one holds 60% of the rows, one 1%, the rest are rare.
+    rows = [("hot",)] * 600 + [("warm",)] * 10 + [(f"w{i}",) for i in range(390)]
+    got = {r.word: r.approx_count for r in ap.heavy_hitters(spark.createDataFrame(rows, "word string"), "word").collect()}
+    assert got == {"hot": 600, "warm": 10}
