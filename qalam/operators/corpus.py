@@ -135,3 +135,22 @@ def delivery_counts(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFram
         F.count(F.when(F.col("copies") > 1, 1)).cast("bigint").alias("repeated_records"),
         F.sum(F.col("copies") - 1).cast("bigint").alias("extra_copies"),
     )
+
+
+def subset_coverage(merged: DataFrame, key: str = "paper_id", tag: str = "method", text: str = "original_abstract") -> DataFrame:
+    """Papers per combination of subsets they appear in, and how many differ.
+
+    A paper differs when its copies carry more than one distinct non-blank
+    text. Texts are compared by their SHA-256 digest, so the shuffle moves
+    fixed-size digests instead of whole abstracts; the per-paper set of
+    subsets holds at most one entry per subset.
+    """
+    digest = F.when(has_non_whitespace(f"`{text}`"), F.sha2(F.col(text), 256))
+    per_paper = merged.groupBy(key).agg(
+        F.array_join(F.array_sort(F.collect_set(tag)), ",").alias("subsets"),
+        F.count_distinct(digest).alias("texts"),
+    )
+    return per_paper.groupBy("subsets").agg(
+        F.count(F.lit(1)).alias("papers"),
+        F.count(F.when(F.col("texts") > 1, 1)).cast("bigint").alias("differing_papers"),
+    )

@@ -212,3 +212,8 @@ def stylometry_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subset: rows, distinct records, records delivered more than once, extra copies."""
     return co.delivery_counts(merged_rows(spark, data_dir), "record_id", by=["method"])
+
+
+def paper_subset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers per set of subsets they appear in, with those whose original abstracts differ."""
+    return co.subset_coverage(merged_rows(spark, data_dir))
