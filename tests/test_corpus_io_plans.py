@@ -149,3 +149,10 @@ def test_counting_does_not_filter_on_computed_text(spark, sf001):
     cleaned = merged.select(tx.clean_and_stem("original_abstract", ["في"]).alias("c"))
     plan = _plan(st.word_frequency(cleaned, "c"))
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_spread_only_repartitions_inputs_with_too_few_splits(spark):
+    many = spark.range(0, 1000, 1, 16)
+    assert "Exchange" not in _plan(co.spread(many, minimum=8))
+    few = spark.range(0, 1000, 1, 2)
+    assert "RoundRobinPartitioning(8)" in _plan(co.spread(few, minimum=8))
