@@ -23,8 +23,8 @@ LANE = 1 << 15
 
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 2**64)
+BASE = 0x9E3779B97F4A7C15
+BASE_INVERSE = pow(BASE, -1, 2**64)
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -36,7 +36,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64."""
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -51,14 +52,14 @@ class ShingleHasher:
 
     def __init__(self, width: int):
         self.width = width
-        self._up = _powers(_BASE, 1 << 16)
-        self._down = _powers(_BASE_INVERSE, 1 << 16)
+        self._up = powers(BASE, 1 << 16)
+        self._down = powers(BASE_INVERSE, 1 << 16)
         rng = np.random.Generator(np.random.PCG64(width))
         self._place = rng.integers(0, 2**63, width, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def _reserve(self, n: int) -> None:
         if n > len(self._up):
-            self._up, self._down = _powers(_BASE, 2 * n), _powers(_BASE_INVERSE, 2 * n)
+            self._up, self._down = powers(BASE, 2 * n), powers(BASE_INVERSE, 2 * n)
 
     def _words(self, buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start offsets and hashes of the words of ``buffer``, which begins and ends with a space."""
