@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
@@ -23,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qalam.llm.chars import END, categories, code_points, random_values, text_slices
 from qalam.llm.frames import text_batches
 from qalam.llm.shingles import BASE, BASE_INVERSE, mix, powers
 from qalam.operators.corpus import spread
@@ -31,9 +31,8 @@ from qalam.sources.tables import read_table
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 MAX_STATES = 250_000
 NEVER = 1 << 60
-SLICE_CHARS = 1 << 18
 WORD_SLOTS = 1 << 21
-OTHER, LETTER, NUMBER, WHITE, END = range(5)
+OTHER, LETTER, NUMBER, WHITE, BORDER = range(5)
 WHITE_SPACE = [9, 10, 11, 12, 13, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
@@ -176,19 +175,18 @@ class PieceSplitter:
     """
 
     def __init__(self) -> None:
-        self.kinds = np.zeros(0x110001, dtype=np.uint8)
-        general = np.array([unicodedata.category(chr(i))[0] for i in range(0x110000)])
-        self.kinds[:-1][general == "L"] = LETTER
-        self.kinds[:-1][general == "N"] = NUMBER
+        self.kinds = np.zeros(END + 1, dtype=np.uint8)
+        self.kinds[categories() == "L"] = LETTER
+        self.kinds[categories() == "N"] = NUMBER
         self.kinds[WHITE_SPACE] = WHITE
-        self.kinds[-1] = END
+        self.kinds[END] = BORDER
 
     def starts(self, chars: np.ndarray) -> np.ndarray:
         """Where pieces begin in ``chars``, which begins and ends with END; each END is a piece."""
         kinds = self.kinds[chars]
         start = np.ones(len(chars), dtype=bool)
-        start[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == END)
-        last_white = np.flatnonzero((kinds[:-1] == WHITE) & (kinds[1:] != WHITE) & (kinds[1:] != END))
+        start[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == BORDER)
+        last_white = np.flatnonzero((kinds[:-1] == WHITE) & (kinds[1:] != WHITE) & (kinds[1:] != BORDER))
         start[last_white] = True
         start[last_white[chars[last_white] == 32] + 1] = False
         quotes = np.flatnonzero((chars[:-1] == 39) & start[:-1] & (kinds[1:] == LETTER))
@@ -212,8 +210,7 @@ class BytePairCodec:
     def __init__(self, ranks: dict[bytes, int], encode_piece: Callable[[bytes], Sequence[int]] | None = None):
         self.encode_piece = encode_piece or BytePairTransducer(ranks).piece
         self.splitter = PieceSplitter()
-        rng = np.random.Generator(np.random.PCG64(7))
-        self._values = rng.integers(0, 2**63, 0x110001, dtype=np.uint64)
+        self._values = random_values()
         self._up, self._down = powers(BASE, 1 << 16), powers(BASE_INVERSE, 1 << 16)
         sizes = np.zeros(max(ranks.values()) + 2, dtype=np.int64)
         for token, i in ranks.items():
@@ -243,21 +240,12 @@ class BytePairCodec:
 
     def encode_batch(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """The token ids of each text, in order."""
-        group, size = [], 0
-        for text in texts:
-            group.append(text or "")
-            size += len(group[-1])
-            if size >= SLICE_CHARS:
-                yield from self._encode_slice(group)
-                group, size = [], 0
-        if group:
+        for group in text_slices(texts):
             yield from self._encode_slice(group)
 
     def _encode_slice(self, texts: list[str]) -> list[np.ndarray]:
         joined = "".join(texts)
-        ends = np.cumsum([len(x) for x in texts])
-        chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-        chars = np.insert(chars, [0, *ends], 0x110000)
+        chars, _ = code_points(texts)
         if len(chars) > len(self._up):
             self._up, self._down = powers(BASE, 2 * len(chars)), powers(BASE_INVERSE, 2 * len(chars))
         starts = self.splitter.starts(chars)
@@ -265,7 +253,7 @@ class BytePairCodec:
         sums = np.zeros(len(chars) + 1, dtype=np.uint64)
         np.cumsum(self._values[chars] * self._up[: len(chars)], out=sums[1:])
         keys = mix((sums[stops] - sums[starts]) * self._down[starts] + (stops - starts).astype(np.uint64))
-        is_end = chars[starts] == 0x110000
+        is_end = chars[starts] == END
         if self._used > 1 << 24:
             self._forget()
         places, sizes = np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=np.int64)
