@@ -166,26 +166,32 @@ def score_texts(texts: list[str], model: LineModel) -> np.ndarray:
     return np.add.reduceat(good * weight, cuts[:-1]) / np.add.reduceat(weight, cuts[:-1])
 
 
-def _score(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _score(model, name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
             scores = np.concatenate([score_texts(group, LineModel(*model.value)) for group in text_slices(texts)])
-            yield batch.append_column("score", pa.array(scores))
+            yield batch.append_column(name, pa.array(scores))
 
     return run
 
 
-def score_quality(docs: DataFrame, model: LineModel, keep_text: bool = True) -> DataFrame:
-    """``docs`` with ``score``: how likely its ``text`` is good, from 0 to 1.
+def score_quality(docs: DataFrame, model: LineModel, name: str = "score") -> DataFrame:
+    """``docs`` with a column ``name``: how likely its ``text`` is good, from 0 to 1.
 
-    A null or empty text is one empty line. ``score`` is replaced if ``docs`` has it.
+    A null or empty text is one empty line. A column of that name is replaced.
     """
-    docs = spread(docs.drop("score"))
+    docs = spread(docs.drop(name))
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    form = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", score double"
-    scored = docs.mapInArrow(_score(shared), form)
-    return scored if keep_text else scored.drop("text")
+    form = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + f", `{name}` double"
+    return docs.mapInArrow(_score(shared, name), form)
+
+
+def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, after training on those that ``labels`` marks."""
+    labels = labels.select(F.col("doc_id").alias("_labelled"), "quality")
+    model = train_line_model(docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("_labelled")))
+    return score_quality(docs, model, "_quality").where(F.col("_quality") >= threshold).drop("_quality")
 
 
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:

@@ -305,6 +305,16 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``docs`` without the rows that ``near_duplicates`` doesn't keep; only rows that may go are shuffled."""
+    dropped = near_duplicates(docs, width=width, threshold=threshold).where("not kept")
+    dropped = stored(dropped.select(F.col("doc_id").alias("_dropped")).distinct(), "near-dedup-dropped")
+    key = F.xxhash64(F.col("doc_id").cast("long"))
+    marked = with_possible_keys(docs, key, key_filter(dropped.select(F.xxhash64("_dropped").alias("key")), "key"), "_may_go")
+    stays = marked.where("_may_go").join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return marked.where("not _may_go").unionByName(stays).drop("_may_go")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near duplicates among all documents: three-word shingles that overlap by 85 %."""
     return near_duplicates(read_table(spark, data_dir, "documents"), width=3, threshold=0.85)
