@@ -91,12 +91,13 @@ def filter_nonempty(df: DataFrame, column: str) -> DataFrame:
 
 
 def preview(df: DataFrame, order_by: str, n: int = 3, width: int = 40) -> DataFrame:
-    """The ``n`` first rows by ``order_by`` with long strings cut to ``width``.
+    """One row for each of the ``n`` smallest values of ``order_by``, with long strings cut to ``width``.
 
     A string longer than ``width`` code points keeps its first ``width - 3``
     followed by '...'. Uses a top-k, so nothing beyond ``n`` rows is sorted.
     """
-    top = df.orderBy(F.col(order_by).asc_nulls_last()).limit(n)
+    keys = df.select(F.col(order_by).alias("__key")).distinct().orderBy(F.col("__key").asc_nulls_last()).limit(n)
+    top = df.join(F.broadcast(keys), F.col(order_by).eqNullSafe(F.col("__key"))).drop("__key").dropDuplicates([order_by])
     cut = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")

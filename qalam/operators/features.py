@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 NUM_FEATURES = 5000
 
-_SPARSE_SCHEMA = "v STRUCT<type: TINYINT, size: INT, indices: ARRAY<INT>, `values`: ARRAY<DOUBLE>>"
-
 
 def tfidf_pipeline(
     text_col: str,
@@ -80,7 +78,7 @@ def to_dense(df: DataFrame, vector_col: str, output_col: str) -> DataFrame:
 
 def vector_struct(col: str):
     """The stored form of an ML vector: type, size, indices and values."""
-    return F.from_json(F.to_json(F.struct(F.col(col).alias("v"))), _SPARSE_SCHEMA).getField("v")
+    return F.unwrap_udt(col)
 
 
 def sparse_entries(df: DataFrame, keep: list[str], counts_col: str, weights_col: str | None = None) -> DataFrame:

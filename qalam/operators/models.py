@@ -21,6 +21,7 @@ from pyspark.ml.classification import (
     OneVsRest,
     RandomForestClassifier,
 )
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -87,12 +88,24 @@ def decoder(index: StringIndexerModel, output_col: str = PREDICTED) -> IndexToSt
     return IndexToString(inputCol="prediction", outputCol=output_col, labels=list(index.labels) + [UNKNOWN_LABEL])
 
 
+def in_fixed_order(rows: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+    """``rows`` laid out by their content and number alone.
+
+    Trees draw their samples partition by partition, so equal rows in another
+    layout would give another forest.
+    """
+    plain = [F.unwrap_udt(f.name) if isinstance(f.dataType, VectorUDT) else F.col(f.name) for f in rows.schema]
+    keyed = rows.withColumn("__order", F.xxhash64(*plain))
+    parts = rows.count() // rows_per_partition + 1
+    return keyed.repartition(parts, "__order").sortWithinPartitions("__order").drop("__order")
+
+
 def fit_vector_classifier(train: DataFrame, features_col: str, target: str, kind: str, seed: int = 42) -> PipelineModel:
     """Fit ``kind`` from a vector column to ``target``; the model decodes names.
 
     The two needed columns are persisted while the estimators pass over them.
     """
-    rows = train.select(target, features_col).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = in_fixed_order(train.select(target, features_col)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         index = fit_label_index(rows, target)
         model = classifier(kind, features_col, seed=seed).fit(_indexed(rows, index))
@@ -152,7 +165,7 @@ def fit_text_classifier(
     # Persist before filtering: a filter on the computed cleaned text would
     # otherwise be pushed below the cleaning and evaluate it twice.
     rows = rows.select(target, "cleaned_text", *(FEATURE_COLUMNS if with_stylometry else []))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = in_fixed_order(rows).persist(StorageLevel.MEMORY_AND_DISK)
     featurized = None
     try:
         documents = rows.where(F.col("cleaned_text") != "")

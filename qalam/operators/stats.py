@@ -121,17 +121,19 @@ def stop_word_usage(
         .groupBy("label", F.col("e.word").alias("word"))
         .agg(F.sum("e.n").cast("bigint").alias("n"))
     )
-    totals = sums.where(F.col("word").isNull()).select("label", F.col("n").alias("label_tokens"))
-    occurrences = sums.where(F.col("word").isNotNull()).select("label", "word", F.col("n").alias("occurrences"))
+    # One row per label, with a map no longer than the stop list, so the texts are read once.
+    per_label = sums.groupBy("label").agg(
+        F.sum(F.when(F.col("word").isNull(), F.col("n"))).alias("label_tokens"),
+        F.map_from_entries(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("word", "n")))).alias("hits"),
+    )
     # The grid holds one row per requested label and stop word: both bounded lists.
     grid = spark.createDataFrame([(lab, w) for lab in labels for w in stop], "label string, word string")
     out = (
-        grid.join(totals, "label", "left")
-        .join(occurrences, ["label", "word"], "left")
+        grid.join(per_label, "label", "left")
         .select(
             "label",
             "word",
-            F.coalesce("occurrences", F.lit(0)).cast("bigint").alias("occurrences"),
+            F.coalesce(F.col("hits")[F.col("word")], F.lit(0)).cast("bigint").alias("occurrences"),
             F.coalesce("label_tokens", F.lit(0)).cast("bigint").alias("label_tokens"),
         )
     )

@@ -50,11 +50,14 @@ def parse_count_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     digits = F.translate(rest, source, target)
     parsed = parts.select(
         F.get(F.col("parts"), 0).alias("word"),
-        F.when(digits.rlike(_INTEGER), F.regexp_replace(digits, "_", "").try_cast("bigint")).alias("value"),
+        F.when(digits.rlike(_INTEGER), F.regexp_replace(digits, "_", "").cast("decimal(38,0)")).alias("value"),
     )
     return parsed.where(F.col("value").isNotNull())
 
 
 def merge_word_counts(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Sum the valid counts per word; a word may total 0 or less."""
+    """Sum the valid counts per word; a word may total 0 or less.
+
+    Single counts may have up to 38 digits; a longer one, or a total beyond 64 bits, is an error.
+    """
     return parse_count_lines(lines, column).groupBy("word").agg(F.sum("value").cast("bigint").alias("count"))

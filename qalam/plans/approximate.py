@@ -49,9 +49,7 @@ def approx_vocabulary_richness(spark: SparkSession, data_dir: str) -> DataFrame:
         "approx_types",
     )
     everything = spark.range(1).select(F.lit("all").alias("scope"))
-    totals = everything.join(scoped.where(F.col("scope") == "all"), "scope", "left")
-    out = scoped.where(F.col("scope") != "all").unionByName(totals)
-    out = out.select(
+    out = everything.join(scoped, "scope", "full").select(
         "scope",
         F.coalesce("total_tokens", F.lit(0)).cast("bigint").alias("total_tokens"),
         F.coalesce("approx_types", F.lit(0.0)).alias("approx_types"),

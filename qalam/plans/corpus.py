@@ -122,13 +122,14 @@ def merge_generation_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged corpus read back from CSV with inferred column types."""
     ws = Workspace.of(spark, data_dir)
-    return read_merged(ws, infer=True).select(*MERGED_COLUMNS)
+    # Inference sees small ids as int and an empty column as string; the merged corpus has fixed types.
+    wanted = {x.split()[0]: x.split()[1] for x in MERGED_SCHEMA.split(", ")}
+    return read_merged(ws, infer=True).select(*[F.col(c).cast(wanted[c]).alias(c) for c in MERGED_COLUMNS])
 
 
 def preview_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three merged rows with the smallest record_id, strings cut to 40 characters."""
-    ws = Workspace.of(spark, data_dir)
-    merged = read_merged(ws)
+    merged = merged_rows(spark, data_dir)
     merged.printSchema()
     sample = co.preview(merged, "record_id", n=3, width=40)
     return sample.orderBy("record_id")

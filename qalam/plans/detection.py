@@ -74,10 +74,10 @@ def detector_predictions(ws: Workspace, name: str) -> DataFrame:
 
 def _detect(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ws = Workspace.of(spark, data_dir)
-    pred = detector_predictions(ws, name)
+    pred = detector_predictions(ws, name).dropDuplicates(["record_id", "label"])
     row = me.evaluation_metrics(pred, "label", "prediction").first()
     print(f"Detector {name} on validation: accuracy {row.accuracy:.4f}, weighted F1 {row.weighted_f1:.4f}")
-    return pred.dropDuplicates(["record_id", "label"])
+    return pred
 
 
 def detect_human_ai_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,18 +120,12 @@ def score_incoming(ws: Workspace, incoming: DataFrame) -> DataFrame:
 def batch_score_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submitted abstract scored by the saved detector, once per event.
 
-    Scored once per run and written; the per-channel report reads the table.
+    The model is kept, the scores are not: each call covers what has arrived by then.
     """
     ws = Workspace.of(spark, data_dir)
-
-    def build(path: str) -> None:
-        incoming = tables.read_table(spark, data_dir, "incoming_abstracts").select(
-            "event_id", "channel", "label", "text"
-        )
-        scored = score_incoming(ws, incoming).select("event_id", "channel", "label", "prediction")
-        scored.dropDuplicates(["event_id"]).write.mode("overwrite").parquet(path)
-
-    return spark.read.parquet(ws.stage("scored_incoming", build))
+    incoming = tables.read_table(spark, data_dir, "incoming_abstracts").select("event_id", "channel", "label", "text")
+    scored = score_incoming(ws, incoming.dropDuplicates(["event_id"]))
+    return scored.select("event_id", "channel", "label", "prediction")
 
 
 def incoming_detection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +139,16 @@ def incoming_detection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def _scored_records(ws: Workspace, name: str, model_path: str, docs: DataFrame) -> DataFrame:
+    """Each record of ``docs`` scored once by a saved method model, and written for the report and the result."""
+
+    def build(path: str) -> None:
+        scored = PipelineModel.load(model_path).transform(docs.dropDuplicates(["record_id"]))
+        scored.select("record_id", "method", F.col(mo.PREDICTED).alias("prediction")).write.parquet(path)
+
+    return ws.spark.read.parquet(ws.stage(f"predictions/{name}/val", build))
+
+
 def method_from_generated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest telling the generation method from the machine text; validation predictions."""
     ws = Workspace.of(spark, data_dir)
@@ -154,11 +158,10 @@ def method_from_generated_text(spark: SparkSession, data_dir: str) -> DataFrame:
         model = mo.fit_text_classifier(train, "text", "method", "forest", cp.stop_words(ws), prepared=True)
         model.write().overwrite().save(path)
 
-    model = PipelineModel.load(ws.stage("models/method_from_ai_text", build))
-    scored = model.transform(detection_docs(ws, "val", labels=["ai"]))
-    pred = scored.select("record_id", "method", F.col(mo.PREDICTED).alias("prediction"))
+    model = ws.stage("models/method_from_ai_text", build)
+    pred = _scored_records(ws, "method_from_ai_text", model, detection_docs(ws, "val", labels=["ai"]))
     md.report(pred, "Method from machine text on validation")
-    return pred.dropDuplicates(["record_id"])
+    return pred
 
 
 def fit_text_classifier_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +184,8 @@ def fit_text_classifier_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     path = ws.stage("models/raw_text_method_forest", build)
     print(f"Saved raw-text method model at {path}")
-    model = PipelineModel.load(path)
     cleaned = spark.read.parquet(cp.cleaned_corpus_path(ws))
     val = md.sp.assign_split(cleaned).where("split = 'val'").select("record_id", "method", "original_abstract")
-    pred = model.transform(val).select("record_id", "method", F.col(mo.PREDICTED).alias("prediction"))
+    pred = _scored_records(ws, "raw_text_method_forest", path, val)
     md.report(pred, "Raw-text method forest on validation")
-    return pred.dropDuplicates(["record_id"])
+    return pred

@@ -122,9 +122,10 @@ def split_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the ML table per split, plus the total."""
+    """Documents per split, plus the total, which is there even without documents."""
     ws = Workspace.of(spark, data_dir)
-    return sp.split_counts(spark.read.parquet(splits_path(ws)).select("split"))
+    documents = filter_nonempty(spark.read.parquet(cp.cleaned_corpus_path(ws)), CLEANED)
+    return sp.split_counts(sp.assign_split(documents.select("record_id")).select("split"))
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +161,9 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train(spark: SparkSession, data_dir: str, kind: str, title: str) -> DataFrame:
     ws = Workspace.of(spark, data_dir)
-    pred = predictions(ws, kind)
+    pred = distinct_records(predictions(ws, kind))
     report(pred, f"{title} on validation")
-    return distinct_records(pred)
+    return pred
 
 
 def train_baseline_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,6 +241,6 @@ def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's predictions on the untouched test split."""
     ws = Workspace.of(spark, data_dir)
     model = PipelineModel.load(model_path(ws, "forest"))
-    pred = predictions(ws, "forest", split="test", model=model)
+    pred = distinct_records(predictions(ws, "forest", split="test", model=model))
     report(pred, "Random forest on test")
-    return distinct_records(pred)
+    return pred

@@ -4,13 +4,8 @@ WITH merged AS (
     UNION ALL SELECT record_id, paper_id, journal_code, pub_year, title, original_abstract, allam_generated_abstract, generated_at, 'title' AS method FROM from_title
     UNION ALL SELECT record_id, paper_id, journal_code, pub_year, title, original_abstract, allam_generated_abstract, generated_at, 'content' AS method FROM from_title_and_content
 ),
-csv_merged AS (
-    SELECT record_id, paper_id, NULLIF(journal_code, '') AS journal_code, pub_year, NULLIF(title, '') AS title,
-           NULLIF(original_abstract, '') AS original_abstract,
-           NULLIF(allam_generated_abstract, '') AS allam_generated_abstract, generated_at, method
-    FROM merged
-),
-top3 AS (SELECT * FROM csv_merged ORDER BY record_id LIMIT 3)
+one_copy AS (SELECT *, row_number() OVER (PARTITION BY record_id) AS copy FROM merged),
+top3 AS (SELECT * FROM one_copy WHERE copy = 1 ORDER BY record_id LIMIT 3)
 SELECT record_id, paper_id,
        CASE WHEN length(journal_code) > 40 THEN substr(journal_code, 1, 37) || '...' ELSE journal_code END AS journal_code,
        pub_year,

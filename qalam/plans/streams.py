@@ -22,15 +22,19 @@ from qalam.plans import corpus as cp
 from qalam.plans import detection as dt
 from qalam.plans import modeling as md
 from qalam.plans.workspace import Workspace
+from qalam.session import new_run_dir
 from qalam.sources import tables
 from qalam.streaming import jobs as js
 
-INCOMING_FILES = "incoming_abstracts.parquet"
-
-
 def incoming_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incoming abstracts of ``data_dir`` read as a stream."""
-    return js.file_stream(spark, data_dir, tables.INCOMING_SCHEMA, glob=INCOMING_FILES)
+    """The incoming abstracts of ``data_dir`` read as a stream, with the columns of the batch table.
+
+    The last letter stands in brackets to make the path a pattern: a stream then
+    takes a table that is one file as well as one that is a folder of files.
+    """
+    path = tables.table_path(data_dir, "incoming_abstracts")
+    schema = tables.read_table(spark, data_dir, "incoming_abstracts").schema
+    return js.file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
 
 
 def _paths(ws: Workspace, name: str) -> tuple[str, str]:
@@ -139,3 +143,19 @@ def stream_score_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = incoming_stream(spark, data_dir).select("event_id", "method", "text")
     scored = score_methods(ws, stream).select("event_id", "method", "prediction")
     return _append(ws, "score_methods", scored)
+
+
+def stream_score_test_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved forest's prediction for each test row, read as a stream of featurised files."""
+    ws = Workspace.of(spark, data_dir)
+    test = md.split_rows(ws, "test")
+    run = new_run_dir(spark, "test-split-stream")
+    test.write.parquet(f"{run}/files")
+    query, schema = start_featurized_scoring(
+        spark, f"{run}/files", test.schema, md.model_path(ws, "forest"), f"{run}/output", f"{run}/checkpoint"
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return js.read_sink(spark, f"{run}/output", schema)
