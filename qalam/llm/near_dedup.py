@@ -291,7 +291,8 @@ def near_duplicates(
     components = connected_components(links)
     if not buckets.where(F.col("n") > BLOCK).isEmpty():
         rest = _links(docs, signatures, _second_groups(members, buckets, components), width, threshold)
-        components = connected_components(links.unionByName(rest))
+        # What is connected already hangs under its smallest id, which leaves few steps for the new links.
+        components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
 
     named = classes.select("set_key", F.col("id").alias("node")).join(components, "node", "left")
     named = named.select("set_key", F.coalesce("component", "node").alias("component_id"))
