@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalam.llm.chars import END, categories, code_points, lower_letters, random_values, text_slices
-from qalam.llm.frames import text_batches
+from qalam.llm.frames import key_filter, stored, text_batches, with_possible_keys
 from qalam.llm.shingles import BASE
 from qalam.operators.corpus import spread
 from qalam.sources.tables import read_table
@@ -143,16 +143,21 @@ def fit_line_model(texts: list[str], good: np.ndarray, rounds: int = 150, rate:
     return LineModel(theta[:-1].astype(np.float32), float(theta[-1]))
 
 
-def train_line_model(labelled: DataFrame, documents: int = 3000) -> LineModel:
-    """Fit on ``text`` and ``quality`` (1 good, 0 bad); rows where either is null are left out.
+def train_line_model(docs: DataFrame, labels: DataFrame, documents: int = 3000) -> LineModel:
+    """Fit on the ``text`` of ``docs`` that ``labels`` (``doc_id``, ``quality``: 1 good, 0 bad) marks.
 
-    About ``documents`` rows are used, chosen by a hash of the text. Without
-    any, every document scores one half.
+    About ``documents`` labels are used, chosen by a hash of the id; only their
+    texts are moved. Rows with a null are left out. Without any, every document
+    scores one half.
     """
-    labelled = labelled.select("text", "quality").dropna()
-    total = labelled.count()
-    share = F.lit(1_000_000 * documents / max(total, 1))
-    rows = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).toPandas()
+    labels = labels.select(F.col("doc_id").cast("long").alias("_labelled"), "quality").dropna()
+    share = F.lit(1_000_000 * documents / max(labels.count(), 1))
+    key = F.xxhash64("_labelled")
+    chosen = stored(labels.where(F.pmod(key, F.lit(1_000_000)) < share), "quality-labels")
+    own = F.col("doc_id").cast("long")
+    wanted = key_filter(chosen.select(key.alias("key")), "key")
+    texts = with_possible_keys(docs.select("doc_id", "text"), F.xxhash64(own), wanted, "_wanted").where("_wanted")
+    rows = texts.join(chosen, own == F.col("_labelled")).select("text", "quality").dropna().toPandas()
     if rows.empty:
         return LineModel(np.zeros(line_features([""])[0].shape[1], np.float32), 0.0)
     rows = rows.sort_values("text", kind="stable")
@@ -189,8 +194,7 @@ def score_quality(docs: DataFrame, model: LineModel, name: str = "score") -> Dat
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The rows of ``docs`` that score ``threshold`` or more, after training on those that ``labels`` marks."""
-    labels = labels.select(F.col("doc_id").alias("_labelled"), "quality")
-    model = train_line_model(docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("_labelled")))
+    model = train_line_model(docs, labels)
     return score_quality(docs, model, "_quality").where(F.col("_quality") >= threshold).drop("_quality")
 
 
@@ -199,7 +203,7 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
-    model = train_line_model(docs.join(labels, "doc_id"))
+    model = train_line_model(docs, labels)
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
