@@ -155,34 +155,50 @@ def fit_text_classifier(
     With ``prepared``, ``train`` already holds ``cleaned_text`` (and the six
     features when ``with_stylometry``), computed by this library's cleaning
     and stylometry expressions, so training reads them instead of recomputing
-    them; the returned model still starts from raw text. The featurised
-    training rows are persisted while the estimators pass over them.
+    them; the returned model still starts from raw text.
     """
-    stages = [cleaning_stage(text_col, stop_words)]
-    if with_stylometry:
-        stages.append(stylometry_stage(text_col))
-    rows = train if prepared else PipelineModel(stages=stages).transform(train)
+    rows = train
+    if not prepared:
+        rows = PipelineModel(stages=_text_stages(text_col, stop_words, with_stylometry)).transform(train)
     # Persist before filtering: a filter on the computed cleaned text would
     # otherwise be pushed below the cleaning and evaluate it twice.
     rows = rows.select(target, "cleaned_text", *(FEATURE_COLUMNS if with_stylometry else []))
-    rows = in_fixed_order(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    featurized = None
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         documents = rows.where(F.col("cleaned_text") != "")
-        features = tfidf_pipeline("cleaned_text").fit(documents)
-        featurized = features.transform(documents)
-        features_col = "tfidf_features"
-        extra: list = []
-        if with_stylometry:
-            assembler = VectorAssembler(inputCols=["tfidf_features", *FEATURE_COLUMNS], outputCol="all_features")
-            featurized = assembler.transform(featurized)
-            features_col = "all_features"
-            extra = [assembler]
-        featurized = featurized.select(target, features_col).persist(StorageLevel.MEMORY_AND_DISK)
-        index = fit_label_index(featurized, target)
-        model = classifier(kind, features_col, seed=seed).fit(_indexed(featurized, index))
+        featurizer = tfidf_pipeline("cleaned_text").fit(documents)
+        return fit_on_tfidf(
+            featurizer.transform(documents), featurizer, text_col, target, kind, stop_words, with_stylometry, seed
+        )
     finally:
-        if featurized is not None:
-            featurized.unpersist()
         rows.unpersist()
-    return PipelineModel(stages=[*stages, *features.stages, *extra, model, decoder(index)])
+
+
+def _text_stages(text_col: str, stop_words: Sequence[str], with_stylometry: bool) -> list[SQLTransformer]:
+    return [cleaning_stage(text_col, stop_words), *([stylometry_stage(text_col)] if with_stylometry else [])]
+
+
+def fit_on_tfidf(
+    rows: DataFrame,
+    featurizer: PipelineModel,
+    text_col: str,
+    target: str,
+    kind: str,
+    stop_words: Sequence[str],
+    with_stylometry: bool = False,
+    seed: int = 42,
+) -> PipelineModel:
+    """Fit ``kind`` on rows that ``featurizer`` has transformed; the returned model starts from raw text.
+
+    Several models can so share one TF-IDF. ``rows`` need ``tfidf_features``,
+    and the six features when ``with_stylometry``.
+    """
+    stages = [*_text_stages(text_col, stop_words, with_stylometry), *featurizer.stages]
+    features_col = "tfidf_features"
+    if with_stylometry:
+        features_col = "all_features"
+        assembler = VectorAssembler(inputCols=["tfidf_features", *FEATURE_COLUMNS], outputCol=features_col)
+        rows = assembler.transform(rows)
+        stages.append(assembler)
+    fitted = fit_vector_classifier(rows, features_col, target, kind, seed)
+    return PipelineModel(stages=[*stages, *fitted.stages])

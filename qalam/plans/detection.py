@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from qalam.functions.stylometry import FEATURE_COLUMNS
 from qalam.operators import metrics as me
 from qalam.operators import models as mo
+from qalam.operators.features import tfidf_pipeline
 from qalam.plans import corpus as cp
 from qalam.plans import modeling as md
 from qalam.plans.workspace import Workspace
@@ -46,14 +47,27 @@ def detection_docs(ws: Workspace, split: str, labels=None, prepared: bool = Fals
     return docs.select("record_id", "method", "label", "text", *extra)
 
 
+def detector_tfidf(ws: Workspace) -> tuple[PipelineModel, DataFrame]:
+    """The detectors' common TF-IDF, and the training rows it has transformed."""
+    docs = detection_docs(ws, "train", prepared=True)
+
+    def fit(path: str) -> None:
+        tfidf_pipeline("cleaned_text").fit(docs).write().save(path)
+
+    featurizer = PipelineModel.load(ws.stage("models/detector_tfidf", fit))
+
+    def transform(path: str) -> None:
+        featurizer.transform(docs).select("label", "tfidf_features", *FEATURE_COLUMNS).write.parquet(path)
+
+    return featurizer, ws.spark.read.parquet(ws.stage("detector_vectors", transform))
+
+
 def detector_path(ws: Workspace, name: str) -> str:
     kind, with_stylometry = DETECTORS[name]
 
     def build(path: str) -> None:
-        model = mo.fit_text_classifier(
-            detection_docs(ws, "train", prepared=True), "text", "label", kind, cp.stop_words(ws),
-            with_stylometry=with_stylometry, prepared=True,
-        )
+        featurizer, rows = detector_tfidf(ws)
+        model = mo.fit_on_tfidf(rows, featurizer, "text", "label", kind, cp.stop_words(ws), with_stylometry)
         model.write().overwrite().save(path)
 
     return ws.stage(f"models/detect_{name}", build)

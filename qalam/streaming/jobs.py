@@ -5,19 +5,26 @@ it and a malformed file cannot change the schema mid-stream. Row-wise jobs
 append to a Parquet sink: the sink's commit log and the checkpoint make each
 file's rows land exactly once, across stops and restarts.
 
-Running counts use Spark's state store (``groupBy().count()`` in update mode).
+Running counts use Spark's state store (``groupBy().count()`` in update mode),
+kept in RocksDB so that its size is not bound by executor memory.
 Each micro-batch's changed counts are written to a folder named by its batch
-id, replacing that folder if the batch is replayed after a failure, so the
-latest count of a key is the one in its highest batch folder.
+id, replacing that folder if the batch is replayed after a failure. Every so
+many batches all counts are written together, and readers start from there.
 """
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def file_stream(
     spark: SparkSession,
@@ -105,16 +112,22 @@ def running_counts(
     checkpoint_dir: str,
     name: str | None = None,
     available_now: bool = True,
+    batches_per_total: int = 50,
 ) -> StreamingQuery:
     """Keep a running row count per key in the state store.
 
-    Changed counts of micro-batch ``b`` go to ``output_dir/batch_id=b``;
-    read the latest with :func:`latest_counts`.
+    Changed counts of micro-batch ``b`` go to ``output_dir/changes/batch_id=b``,
+    and after every ``batches_per_total`` batches the counts of all keys to
+    ``output_dir/totals/batch_id=b``; read the latest with :func:`latest_counts`.
     """
     counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{output_dir}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % batches_per_total == 0:
+            # A replayed batch starts from the totals before its own, which it then replaces.
+            totals = latest_counts(batch.sparkSession, output_dir, keys, batch.schema, before=batch_id)
+            totals.write.mode("overwrite").parquet(f"{output_dir}/totals/batch_id={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -125,7 +138,15 @@ def running_counts(
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return _finish(writer.start(), until_stopped=not available_now)
+    # A query takes its state store from the session when it starts, or from its checkpoint if it has one.
+    conf = stream.sparkSession.conf
+    usual = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.start()
+    finally:
+        conf.set(STATE_STORE, usual)
+    return _finish(query, until_stopped=not available_now)
 
 
 def transform_in_batches(
@@ -166,15 +187,30 @@ def read_batches(spark: SparkSession, output_dir: str, schema: str) -> DataFrame
         raise
 
 
-def latest_counts(spark: SparkSession, output_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """The latest running count per key written by :func:`running_counts`."""
+def _numbered_batches(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
+    """The rows below ``folder`` with their ``batch_id``; none if nothing has been written yet."""
     try:
-        updates = spark.read.parquet(output_dir)
-    except Exception as exc:  # no batch has been written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    return updates.groupBy(*keys).agg(F.max_by("count", "batch_id").alias("count"))
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
+
+
+def latest_counts(
+    spark: SparkSession, output_dir: str, keys: list[str], schema: str | StructType, before: int | None = None
+) -> DataFrame:
+    """The latest running count per key written by :func:`running_counts`.
+
+    Reads the newest totals (with ``before``, the newest of an earlier batch)
+    and the changes since; older folders are listed but not opened.
+    """
+    totals = _numbered_batches(spark, f"{output_dir}/totals", schema)
+    written = {int(n) for file in totals.inputFiles() for n in re.findall(r"/batch_id=(\d+)/", file)}
+    newest = max((n for n in written if before is None or n < before), default=-1)
+    changes = _numbered_batches(spark, f"{output_dir}/changes", schema).where(F.col("batch_id") > newest)
+    rows = changes.unionByName(totals.where(F.col("batch_id") == newest))
+    return rows.groupBy(*keys).agg(F.max_by("count", "batch_id").alias("count"))
 
 
 def read_sink(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:

@@ -14,6 +14,7 @@ from qalam.plans import streams
 from qalam.plans.workspace import RUN_NAME, Workspace
 from qalam.session import new_run_dir
 from qalam.sources import tables
+from qalam.streaming import jobs as js
 
 
 def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001):
@@ -26,6 +27,19 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001):
         assert landed.exceptAll(incoming).count() == 0
 
 
+def test_running_counts_start_from_the_newest_totals(spark, sf0001):
+    run = new_run_dir(spark, "test-totals")
+    incoming = tables.read_table(spark, sf0001, "incoming_abstracts")
+    incoming.repartition(7).write.parquet(f"{run}/in")
+    stream = js.file_stream(spark, f"{run}/in", incoming.schema, max_files_per_trigger=1)
+    js.running_counts(stream, ["channel"], f"{run}/out", f"{run}/checkpoint", batches_per_total=3)
+    # A made-up key among the changes that the totals already cover: it must not be read again.
+    spark.createDataFrame([("stale", 9)], "channel string, count long").write.mode("append").parquet(f"{run}/out/changes/batch_id=1")
+    counts = js.latest_counts(spark, f"{run}/out", ["channel"], "channel string, count long")
+    expected = incoming.groupBy("channel").count()
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_forest_does_not_depend_on_the_layout(spark, sf001):
     docs = tables.read_table(spark, sf001, "documents").select("doc_id", "lang", F.substring("text", 1, 300).alias("text"))
     docs = tfidf_pipeline("text").fit(docs).transform(docs).select("doc_id", "lang", "tfidf_features")
