@@ -63,8 +63,9 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
         before = text[free : match.start()]
         local = len(before) - len(before.rstrip(LOCAL_PART))
         if local:
-            free = match.end()
-            spans.append((0, match.start() - local, free))
+            spans.append((0, match.start() - local, match.end()))
+        # No later mailbox reaches back over this @.
+        free = match.end() if local else match.start() + 1
     for match in ADDRESS.finditer(text):
         if all(len(x.lstrip("0")) <= 3 and int(x[-4:]) <= 255 for x in match.group().split(".")):
             spans.append((1, *match.span()))
@@ -177,7 +178,7 @@ def _mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if start >= at:
                     parts += [text[at:start], f"[{labels[kind]}]"]
                 at = max(at, end)
-            texts.append("".join([*parts, text[at:]]))
+            texts.append("".join([*parts, text[at:]]) if spans else text)
         columns = {name: batch.column(name) for name in batch.schema.names if name != "_spans"}
         yield pa.RecordBatch.from_pydict(columns | {"text": pa.array(texts, pa.string())})
 
@@ -191,9 +192,8 @@ def redact(docs: DataFrame) -> DataFrame:
     found = stored(found.select(F.col("row").alias("_row"), F.col("spans").alias("_spans")).dropDuplicates(["_row"]), "personal-data-spans")
     marked = with_possible_keys(docs, F.xxhash64("text"), key_filter(found, "_row"), "_marked")
     touched = marked.where("_marked").drop("_marked").withColumn("_row", F.xxhash64("text")).join(found, "_row", "left").drop("_row")
-    touched = touched.withColumn("text", F.coalesce("text", F.lit(""))).withColumn(
-        "_spans", F.coalesce("_spans", F.expr("array()").cast("array<struct<kind:int,start:int,stop:int>>"))
-    )
+    none = F.expr("array()").cast("array<struct<kind:int,start:int,stop:int>>")
+    touched = touched.withColumn("_spans", F.coalesce("_spans", none))
     return marked.where("not _marked").drop("_marked").unionByName(touched.mapInArrow(_mask, docs.schema))
 
 

@@ -42,7 +42,7 @@ def test_fixed_forms_equal_their_patterns():
     for _ in range(20_000):
         text = "".join(rng.choices("0123456789012345678945..@@ -+a()%", k=rng.randint(0, 40)))
         assert base_spans(text) == plain_spans(text), text
-    assert base_spans("a" * 200_000 + "1" * 200_000) == []
+    assert base_spans("a" * 200_000 + "1" * 200_000) == base_spans("?@a.b " * 200_000) == []
 
 
 def test_context_finds_identifiers_and_redaction_masks_them(spark):
