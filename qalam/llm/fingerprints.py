@@ -19,7 +19,6 @@ from qalam.llm.frames import text_batches
 from qalam.llm.shingles import MinHasher, shingle_hasher
 
 HASHES = 128
-BAND = 8
 
 
 def fingerprint_texts(texts: list[str | None], width: int) -> list[str]:
