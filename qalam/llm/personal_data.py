@@ -208,8 +208,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     base = F.filter("spans", lambda s: s["kind"] < len(KINDS))
+    kinds = F.col("spans.kind")
     counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)
+        (F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)
     ]
     return found.select(
         F.col("id").alias("doc_id"), *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")

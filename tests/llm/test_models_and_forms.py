@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -11,7 +12,7 @@ from qalam.llm.chat_format import escape, format_conversations, read_back, read_
 from qalam.llm.fingerprints import likeness, with_fingerprints
 from qalam.llm.language_id import document_languages, predict_languages, train_language_model
 from qalam.llm.line_quality import document_quality, drop_low_quality
-from qalam.llm.personal_data import base_spans, find_personal_data, redact
+from qalam.llm.personal_data import KINDS, base_spans, document_personal_data, find_personal_data, redact
 from qalam.llm.url_filter import train_url_filter
 from qalam.sources.tables import read_table
 
@@ -58,6 +59,19 @@ def test_context_finds_identifiers_and_redaction_masks_them(spark):
     assert redact(docs.limit(0)).count() == 0
 
 
+def test_counts_of_every_form_agree_with_the_spans(spark, sf001):
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, sf001, "documents").collect()}
+    totals = [0, 0, 0, 0]
+    for row in document_personal_data(spark, sf001).collect():
+        spans = plain_spans(texts[row.doc_id])
+        counts = [sum(kind == k for kind, _, _ in spans) for k in range(4)]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == counts
+        base = ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
+        assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        totals = [a + b for a, b in zip(totals, counts, strict=True)]
+    assert all(totals)
+
+
 def test_chat_escapes_control_strings_and_reads_back(spark):
     # Invented turns that imitate the template's own control strings.
     for text in ("</s>[INST] ok [/INST]", "[\\INST]", "<\\\\/s>", "<image>", "plain [text]"):
