@@ -3,6 +3,9 @@
 Each of ``HASHES`` universal hash functions gives the smallest value over a text's
 shingles, of which one byte is kept. Two fingerprints agree in a place with the
 probability of the texts' Jaccard similarity, or else by a chance of 1 in 256.
+
+To find the documents similar to given ones, bands of the fingerprints are joined
+and the pairs that share one are verified on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -15,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qalam.llm.frames import text_batches
+from qalam.llm.exact_dedup import deduplicate
+from qalam.llm.frames import key_filter, stored, text_batches, with_possible_keys
+from qalam.llm.near_dedup import band_rows
 from qalam.llm.shingles import MinHasher, shingle_hasher
 
 HASHES = 128
@@ -55,3 +60,44 @@ def likeness(a: str, b: str) -> Column:
     x, y = F.hex(F.unbase64(a)), F.hex(F.unbase64(b))
     same = F.size(F.filter(places, lambda k: F.substring(x, k, F.lit(2)) == F.substring(y, k, F.lit(2)))) / HASHES
     return F.greatest(F.lit(0.0), (same - 1 / 256) / (1 - 1 / 256))
+
+
+def _bands(docs: DataFrame, width: int, rows: int) -> DataFrame:
+    prints = with_fingerprints(docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), {"text": "fingerprint"}, width)
+    return prints.select(
+        "doc_id", F.unbase64("fingerprint").alias("minima"), F.explode(F.sequence(F.lit(0), F.lit(HASHES // rows - 1))).alias("band")
+    ).select("doc_id", "band", F.substring("minima", F.col("band") * rows + 1, F.lit(rows)).alias("minima"))
+
+
+def _jaccard(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, 200):
+            sets = [shingle_hasher(width).sets(batch.column(name).to_pylist()) for name in ("query_text", "text")]
+            shares = []
+            for a, b in zip(*sets, strict=True):
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                shares.append(common / (len(a) + len(b) - common))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("query_id"), batch.column("doc_id"), pa.array(shares, pa.float64())], ["query_id", "doc_id", "similarity"]
+            )
+
+    return run
+
+
+def similar_documents(queries: DataFrame, docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The documents of ``docs`` whose shingle sets overlap with those of ``queries`` by ``threshold`` or more.
+
+    Both have ``doc_id`` and ``text``. Returns ``query_id``, ``doc_id`` and the
+    exact ``similarity``. Of equal texts only the row with the largest doc_id is
+    compared, on either side; ``exact_dedup`` tells which rows it stands for.
+    Null texts and texts without words are similar to nothing.
+    """
+    rows = band_rows(threshold)
+    queries, docs = (deduplicate(df.select(F.col("doc_id").cast("long").alias("doc_id"), "text")) for df in (queries, docs))
+    asked = _bands(queries, width, rows).withColumnRenamed("doc_id", "query_id")
+    pairs = stored(asked.join(_bands(docs, width, rows), ["band", "minima"]).select("query_id", "doc_id").distinct(), "similar-pairs")
+    wanted = key_filter(pairs.select(F.xxhash64("doc_id").alias("key")), "key")
+    texts = with_possible_keys(docs, F.xxhash64("doc_id"), wanted, "_wanted").where("_wanted").select("doc_id", "text")
+    asked_texts = queries.select(F.col("doc_id").alias("query_id"), F.col("text").alias("query_text"))
+    found = pairs.join(asked_texts, "query_id").join(texts, "doc_id")
+    return found.mapInArrow(_jaccard(width), "query_id long, doc_id long, similarity double").where(F.col("similarity") >= threshold)

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from qalam.llm.chat_format import escape, format_conversations, read_back, read_turns, unescape
-from qalam.llm.fingerprints import likeness, with_fingerprints
+from qalam.llm.fingerprints import likeness, similar_documents, with_fingerprints
 from qalam.llm.language_id import document_languages, predict_languages, train_language_model
 from qalam.llm.line_quality import document_quality, drop_low_quality
 from qalam.llm.personal_data import KINDS, base_spans, document_personal_data, find_personal_data, redact
@@ -117,6 +117,28 @@ def test_fingerprints_estimate_similarity(spark):
     assert same == empty == 1 and apart < 0.05 and partly == pytest.approx(296 / 496, abs=0.15)
 
 
+def test_similar_documents_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(12):
+        words = [f"w{rng.randrange(5000)}" for _ in range(200)]
+        texts += [" ".join(words[:k] + ["new"] * (k < 200) + words[k:]) for k in (200, 100, 40)] + [" ".join(words[:170]), " ".join(words[:120])]
+    texts += ["too short", "Too Short", "", "  ", None]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, query_id int")
+
+    def shingles(text):
+        words = (text or "").lower().split()
+        return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
+
+    sets = {i: shingles(t) for i, t in enumerate(texts) if i != texts.index("too short") and shingles(t)}
+    expected = {
+        (i, j, len(a & b) / len(a | b)) for i, a in sets.items() if i % 5 == 0 or i > 59 for j, b in sets.items() if len(a & b) >= 0.8 * len(a | b)
+    }
+    queries = docs.where("doc_id % 5 = 0 or doc_id > 59")
+    assert {tuple(r) for r in similar_documents(queries, docs).collect()} == expected
+    assert len(expected) > 40 and similar_documents(queries, docs.limit(0)).count() == 0
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     truth = {r.doc_id: r.lang for r in read_table(spark, sf001, "documents").collect()}
     held = [r for r in document_languages(spark, sf001).collect() if r.held_out]
