@@ -349,11 +349,20 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.mapInArrow(decode_ids(ranks_path), "id long, token_ids binary, text string")
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """What ``encode_documents`` and then ``decode_documents`` give, in one Python process for each task.
+
+    The vocabulary and its tables are then in memory once instead of twice.
+    """
+    encode, decode = encode_texts(ranks_path), decode_ids(ranks_path)
+    rows = spread(docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")))
+    return rows.mapInArrow(lambda batches: decode(encode(batches)), "id long, token_ids binary, text string")
+
+
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode the ids again and give the digests of both."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), path)
-    return decode_documents(encoded, path).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), path).select(
         F.col("id").alias("doc_id"),
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
