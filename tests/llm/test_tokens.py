@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from qalam.llm.byte_bpe import RANKS_FILE, load_codec, parse_ranks
+from qalam.llm.byte_bpe import RANKS_FILE, decode_documents, encode_and_decode, encode_documents, load_codec, parse_ranks
 from qalam.llm.packing import assemble_sequences, pack_documents, plan_packing
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,6 +35,12 @@ def test_encoding_equals_the_library_and_decodes_back(library, texts):
         assert "".join(codec.decode_stream(ids, step=2)) == text
 
 
+def test_one_process_gives_what_two_steps_give(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, ""), (3, None), (None, "é 漢")], "doc_id long, text string")
+    steps = sorted(map(str, decode_documents(encode_documents(docs, PATH), PATH).collect()))
+    assert sorted(map(str, encode_and_decode(docs, PATH).collect())) == steps and len(steps) == 5
+
+
 def test_long_texts_and_special_strings(library):
     codec = load_codec(PATH)
     texts = ["ab" * 200_000, "<|endoftext|>", " " * 3000 + "x", "", None]
