@@ -108,6 +108,18 @@ def test_longest_url_rule_wins(spark):
     assert train_url_filter(urls.limit(0)).judge(urls).where("verdict is null").count() == 0
 
 
+def test_pages_of_one_domain_get_both_verdicts(spark):
+    # Invented addresses: rules block mostly long ones of one domain and allow mostly short ones of the other.
+    rules = {"one.com/ads/": "block", "two.org/doc/": "allow"}
+    long = "?a=1&b=2&c=3&id=" + "7" * 30
+    urls = [f"http://one.com/ads/{i}{long if i % 10 else ''}" for i in range(100, 200)]
+    urls += [f"http://two.org/doc/{i}{'' if i % 10 else long}" for i in range(100, 200)]
+    open_urls = [f"http://{host}/new/555{end}" for host in ("one.com", "two.org") for end in ("", long)]
+    frame = spark.createDataFrame([(u,) for u in urls + open_urls], "url string")
+    judged = {r.url: r.verdict for r in train_url_filter(frame, rules).judge(frame).collect()}
+    assert [judged[u] for u in open_urls] == ["allow", "block"] * 2
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = [f"w{i}" for i in range(400)]
     a, b = " ".join(words), " ".join(words[:300] + [f"x{i}" for i in range(100)])
