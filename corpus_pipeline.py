@@ -46,7 +46,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of 1,024; the vocabulary lies in ``TOKENIZER_DIR``."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), keep_ids=True)
 
 
 STAGES = [
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a data folder; returns the packed pieces."""
+    """All stages over the documents of a data folder; returns the packed pieces with their ``token_ids``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-").lower())

@@ -16,14 +16,14 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FILTER_BITS = 1 << 23
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """``df`` written to the shared run folder and read back.
 
     Cuts the lineage: later steps, and tasks repeated after an executor is
     lost, start from these files.
     """
     path = f"{new_run_dir(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

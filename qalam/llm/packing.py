@@ -143,7 +143,9 @@ def pack_documents(
     """
     rows = spread(docs.select(F.col("doc_id").cast("long"), "text"))
     form = PIECES + (", token_ids binary" if keep_ids else "")
-    return place_pieces(stored(rows.mapInArrow(_cut(ranks_path, capacity, end_id, keep_ids), form), "packing"), capacity)
+    pieces = rows.mapInArrow(_cut(ranks_path, capacity, end_id, keep_ids), form)
+    # Token ids take more room than their text; zstd saves much of it.
+    return place_pieces(stored(pieces, "packing", "zstd"), capacity)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -154,6 +156,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 1,024 tokens."""
+    """Pack all documents into sequences of 1,024 tokens; ``ids_crc32`` is the checksum of the tokens as placed."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    return pack_documents(read_table(spark, data_dir, "documents"), path)
+    packed = pack_documents(read_table(spark, data_dir, "documents"), path, keep_ids=True)
+    return packed.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")

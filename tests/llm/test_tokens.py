@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -11,6 +12,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from qalam.llm.byte_bpe import RANKS_FILE, decode_documents, encode_and_decode, encode_documents, load_codec, parse_ranks
 from qalam.llm.packing import assemble_sequences, pack_documents, plan_packing
 
@@ -79,3 +81,12 @@ def test_packed_sequences_hold_every_document(spark, library):
     sizes = [len(r.token_ids) // 4 for r in assemble_sequences(packed).collect()]
     assert max(sizes) <= 256 and len(sizes) == -(-sum(sizes) // 256)
     assert pack_documents(docs.limit(0), PATH).count() == 0
+
+
+def test_the_pipeline_ends_in_sequences_with_their_tokens(spark, library, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(PATH))
+    docs = spark.createDataFrame([(1, "a few words"), (2, "x")], "doc_id long, text string")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    assert all(zlib.crc32(r.token_ids) == r.ids_crc32 for r in packed.collect())
+    (sequence,) = assemble_sequences(packed).collect()
+    assert np.frombuffer(sequence.token_ids, "<u4").tolist() == [*library.encode_ordinary("a few words"), 2, *library.encode_ordinary("x"), 2]
