@@ -80,25 +80,30 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def context_marks(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, str, int, bool, bool]]:
-    """Values with a digit, the words before them, a hash of the value, whether its form is known, and whether ``base`` has it."""
-    taken = {(start, end) for _, start, end in base}
-    inside = sorted((start, end) for start, end in taken)
-    marks, free, at = [], 0, 0
-    for match in VALUE.finditer(text):
-        if match.start() < free:
-            continue
-        before = text[free : match.start()]
-        start, end = match.start() - len(before) + len(before.rstrip(WORD_PART)), match.end()
-        free = end
-        while at < len(inside) and inside[at][1] <= start:
-            at += 1
-        based = at < len(inside) and inside[at][0] < end
-        if end - start < SHORTEST_VALUE and not based:
-            continue
-        words = text[max(0, start - CONTEXT_CHARS) : start].lower().split()
+    """Values, the words before them, a hash of the value, whether its form is known, and whether ``base`` has it.
+
+    Values are the spans of ``base``, of overlapping ones the first, and between them words with a digit.
+    """
+    marks: list[tuple[int, int, str, int, bool, bool]] = []
+
+    def mark(start: int, end: int, based: bool) -> None:
+        words = text[max(0, start - CONTEXT_CHARS) : start].removesuffix("+").lower().split()
         value = int.from_bytes(hashlib.blake2b(text[start:end].encode(), digest_size=8).digest(), "big", signed=True)
         known = based or SECRET.fullmatch(text, start, end) is not None
         marks.append((start, end, " ".join(words[-CONTEXT_WORDS:]), value, known, based))
+
+    free = 0
+    for first, last in [*sorted((start, end) for _, start, end in base), (len(text), len(text))]:
+        at = free
+        while match := VALUE.search(text, at, max(first, at)):
+            before = text[at : match.start()]
+            start, end = match.start() - len(before) + len(before.rstrip(WORD_PART)), match.end()
+            at = end
+            if end - start >= SHORTEST_VALUE:
+                mark(start, end, False)
+        if free <= first < last:
+            mark(first, last, True)
+        free = max(free, last)
     return marks
 
 

@@ -59,6 +59,19 @@ def test_context_finds_identifiers_and_redaction_masks_them(spark):
     assert redact(docs.limit(0)).count() == 0
 
 
+def found_identifiers(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = find_personal_data(docs).collect()
+    return sorted(texts[r.id][s.start : s.stop] for r in rows for s in r.spans if s.kind == len(KINDS))
+
+
+def test_emails_and_phones_teach_the_words_before_them(spark):
+    # Invented addresses and numbers.
+    texts = [f"mail {name}@{host}.example.com" for name in ("jo", "al", "kim") for host in ("acme", "mail7", "x")]
+    texts += [f"call +44 20 7946 00{i}" for i in range(10, 20)] + ["call 02079460000", "mail user-4711", "page 02079460001"]
+    assert found_identifiers(spark, texts) == ["02079460000", "user-4711"]
+
+
 def test_counts_of_every_form_agree_with_the_spans(spark, sf001):
     texts = {r.doc_id: r.text or "" for r in read_table(spark, sf001, "documents").collect()}
     totals = [0, 0, 0, 0]
