@@ -35,6 +35,9 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 
 WORD_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-"
 VALUE = re.compile(r"[0-9][A-Za-z0-9_-]*")
+# Further groups of digits, each after one blank, dot or hyphen, belong to a value that starts like 030 or DE89.
+FIRST_GROUP = re.compile(r"[A-Za-z]{0,2}[0-9]+(?:-[0-9]+)*")
+MORE_GROUPS = re.compile(r"(?:[\x20.][0-9]++(?:-[0-9]++)*+(?![A-Za-z0-9_-]))+")
 SECRET = re.compile(r"(?=[0-9a-f]*[a-f])[0-9a-f]{32,}", re.IGNORECASE)
 SHORTEST_VALUE = 6
 CONTEXT_CHARS = 40
@@ -98,6 +101,8 @@ def context_marks(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int
         while match := VALUE.search(text, at, max(first, at)):
             before = text[at : match.start()]
             start, end = match.start() - len(before) + len(before.rstrip(WORD_PART)), match.end()
+            if FIRST_GROUP.fullmatch(text, start, end) and (more := MORE_GROUPS.match(text, end, first)):
+                end = more.end()
             at = end
             if end - start >= SHORTEST_VALUE:
                 mark(start, end, False)

@@ -72,6 +72,13 @@ def test_emails_and_phones_teach_the_words_before_them(spark):
     assert found_identifiers(spark, texts) == ["02079460000", "user-4711"]
 
 
+def test_identifiers_in_groups_are_one_value(spark):
+    # Invented account, phone and card numbers; the card's check digit is wrong.
+    grouped = ["030 1234 5678", "4111 1111 1111 1112", "DE89 3704 0044 0532 0130 00"]
+    texts = [f"reach me: p{i}@example.org" for i in range(20)] + [f"reach me: {x}, or not" for x in grouped]
+    assert found_identifiers(spark, texts) == grouped
+
+
 def test_counts_of_every_form_agree_with_the_spans(spark, sf001):
     texts = {r.doc_id: r.text or "" for r in read_table(spark, sf001, "documents").collect()}
     totals = [0, 0, 0, 0]
