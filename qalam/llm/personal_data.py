@@ -140,7 +140,8 @@ def trusted_patterns(marks: DataFrame) -> DataFrame:
 
     A pattern's score is the mean of its values' scores, with one unknown value
     added; a value that no form gives away scores as high as the likeliest of
-    its patterns. Every value counts once for a pattern, however often it is repeated.
+    its other patterns that are trusted already, so no pattern vouches for itself.
+    Every value counts once for a pattern, however often it is repeated.
     """
     edges = marks.where("pattern != ''").groupBy("pattern", "value").agg(F.max("known").alias("known"))
     edges = stored(edges.withColumn("score", F.col("known").cast("double")), "personal-data-graph")
@@ -148,13 +149,18 @@ def trusted_patterns(marks: DataFrame) -> DataFrame:
         patterns = edges.groupBy("pattern").agg(
             F.count("*").alias("n"), (F.sum("score") / (F.count("*") + 1)).alias("trust")
         )
+        trusted = stored(patterns.where((F.col("n") >= LEAST_VALUES) & (F.col("trust") >= TRUST)), "personal-data-trusted")
         if step < ROUNDS - 1:
-            reached = edges.where("not known").select("pattern", "value").join(patterns, "pattern")
-            values = reached.groupBy("value").agg(F.max("trust").alias("reached"))
+            reached = edges.where("not known").select("pattern", "value").join(trusted, "pattern")
+            best = reached.groupBy("value").agg(F.max(F.struct("trust", "pattern")).alias("best"))
+            others = reached.join(best, "value").where(F.col("pattern") != F.col("best.pattern"))
+            values = best.join(others.groupBy("value").agg(F.max("trust").alias("second")), "value", "left")
+            other = F.when(F.col("pattern") == F.col("best.pattern"), F.col("second")).otherwise(F.col("best.trust"))
+            score = F.when(F.col("known"), 1.0).otherwise(F.coalesce(other, F.lit(0.0)))
             edges = edges.select("pattern", "value", "known").join(values, "value", "left").select(
-                "pattern", "value", "known", F.when(F.col("known"), 1.0).otherwise(F.coalesce("reached", F.lit(0.0))).alias("score")
+                "pattern", "value", "known", score.alias("score")
             )
-    return patterns.where((F.col("n") >= LEAST_VALUES) & (F.col("trust") >= TRUST)).select("pattern")
+    return trusted.select("pattern")
 
 
 def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -79,6 +79,16 @@ def test_identifiers_in_groups_are_one_value(spark):
     assert found_identifiers(spark, texts) == grouped
 
 
+def test_no_pattern_vouches_for_its_own_values(spark):
+    # Invented values: two in five after "ref" and "see" are addresses, and both lead to the same unknown ones.
+    texts = [f"{word} p{i}@example.org" for word in ("ref", "see") for i in range(40)]
+    texts += [f"{word} part-{i:04}" for word in ("ref", "see") for i in range(60)]
+    # What "login" leads to is known, and makes "user" trusted in turn.
+    texts += [f"login q{i}@example.org" for i in range(90)] + [f"{word} id-{i:04}" for word in ("login", "user") for i in range(10)]
+    texts += [f"user r{i}@example.org" for i in range(10)] + ["user id-9999"]
+    assert found_identifiers(spark, texts) == sorted([f"id-{i:04}" for i in range(10)] * 2 + ["id-9999"])
+
+
 def test_counts_of_every_form_agree_with_the_spans(spark, sf001):
     texts = {r.doc_id: r.text or "" for r in read_table(spark, sf001, "documents").collect()}
     totals = [0, 0, 0, 0]
