@@ -150,6 +150,14 @@ def test_pages_of_one_domain_get_both_verdicts(spark):
     assert [judged[u] for u in open_urls] == ["allow", "block"] * 2
 
 
+def test_host_endings_are_counted_over_all_rows(spark):
+    # Invented addresses on more hosts than the trees learn from.
+    rules = {"com/ads/": "block", "com/doc/": "allow"}
+    urls = spark.range(600).selectExpr("concat('http://h', id div 3, '.com/', if(id % 3 = 0, 'ads/', 'doc/'), id) url")
+    endings = train_url_filter(urls, rules, examples=30, trees=1).endings.collect()
+    assert len(endings) == 200 and {round(r.ending_blocked, 6) for r in endings} == {round(1 / 3, 6)}
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = [f"w{i}" for i in range(400)]
     a, b = " ".join(words), " ".join(words[:300] + [f"x{i}" for i in range(100)])
