@@ -9,6 +9,8 @@ own class.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,3 +53,25 @@ def evaluation_metrics(pred: DataFrame, label: str, prediction: str) -> DataFram
         F.coalesce(F.try_divide(F.sum("tp").cast("double"), F.sum("support")), F.lit(0.0)).alias("accuracy"),
         F.coalesce(F.try_divide(F.sum(F.col("f1") * F.col("support")), F.sum("support")), F.lit(0.0)).alias("weighted_f1"),
     )
+
+
+def grouped_metrics(pred: DataFrame, by: Sequence[str], label: str, prediction: str) -> DataFrame:
+    """Rows, accuracy and support-weighted F1 per group, as :func:`evaluation_metrics` gives for all rows."""
+    counts = pred.groupBy(*by, F.col(label).alias("__true"), F.col(prediction).alias("__told")).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    hit = F.when(F.col("__true").eqNullSafe(F.col("__told")), F.col("__n")).otherwise(0)
+    # Each pair of the confusion table adds to the support of its true class and to the predictions of the other.
+    sides = F.array(
+        F.struct(F.col("__true").alias("of"), F.col("__n").alias("support"), F.lit(0).cast("bigint").alias("told"), hit.alias("hits")),
+        F.struct(F.col("__told").alias("of"), F.lit(0).cast("bigint").alias("support"), F.col("__n").alias("told"), F.lit(0).cast("bigint").alias("hits")),
+    )
+    classes = counts.select(*by, F.explode(sides).alias("c")).groupBy(*by, "c.of").agg(
+        F.sum("c.support").alias("support"), F.sum("c.told").alias("told"), F.sum("c.hits").alias("hits")
+    )
+    f1 = 2 * F.col("hits") / (F.col("support") + F.col("told"))
+    return classes.groupBy(*by).agg(
+        F.sum("support").alias("rows"),
+        (F.sum("hits") / F.sum("support")).alias("accuracy"),
+        (F.sum(f1 * F.col("support")) / F.sum("support")).alias("weighted_f1"),
+    )

@@ -37,15 +37,15 @@ LABEL_INDEX = "label_index"
 PREDICTED = "predicted_label"
 
 
-def classifier(kind: str, features_col: str, label_col: str = LABEL_INDEX, seed: int = 42):
+def classifier(kind: str, features_col: str, label_col: str = LABEL_INDEX, seed: int = 42, penalty: float = 0.0):
     """The estimator for ``kind`` with this library's fixed settings.
 
-    logistic: 10 iterations, no regularisation, multinomial above two classes.
+    logistic: 10 iterations, L2 ``penalty`` (none by default), multinomial above two classes.
     forest: 20 trees, depth 5, Gini, 32 bins, fixed seed.
     svm: one linear SVM per class against the rest, 10 iterations each.
     """
     if kind == "logistic":
-        return LogisticRegression(featuresCol=features_col, labelCol=label_col, maxIter=10, regParam=0.0)
+        return LogisticRegression(featuresCol=features_col, labelCol=label_col, maxIter=10, regParam=penalty)
     if kind == "forest":
         return RandomForestClassifier(
             featuresCol=features_col, labelCol=label_col, numTrees=20, maxDepth=5,
@@ -100,18 +100,25 @@ def in_fixed_order(rows: DataFrame, rows_per_partition: int = 50_000) -> DataFra
     return keyed.repartition(parts, "__order").sortWithinPartitions("__order").drop("__order")
 
 
-def fit_vector_classifier(train: DataFrame, features_col: str, target: str, kind: str, seed: int = 42) -> PipelineModel:
-    """Fit ``kind`` from a vector column to ``target``; the model decodes names.
+def fit_vector_classifier(
+    train: DataFrame, features_col: str, target: str, kind: str, seed: int = 42, penalty: float = 0.0
+) -> PipelineModel:
+    """Fit ``kind`` from a vector column to ``target``; the model decodes names."""
+    return fit_vector_classifiers(train, features_col, target, [classifier(kind, features_col, seed=seed, penalty=penalty)])[0]
+
+
+def fit_vector_classifiers(train: DataFrame, features_col: str, target: str, estimators: Sequence) -> list[PipelineModel]:
+    """Fit several estimators of :func:`classifier` on the same rows; each model decodes names.
 
     The two needed columns are persisted while the estimators pass over them.
     """
     rows = in_fixed_order(train.select(target, features_col)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         index = fit_label_index(rows, target)
-        model = classifier(kind, features_col, seed=seed).fit(_indexed(rows, index))
+        indexed = _indexed(rows, index)
+        return [PipelineModel(stages=[e.fit(indexed), decoder(index)]) for e in estimators]
     finally:
         rows.unpersist()
-    return PipelineModel(stages=[model, decoder(index)])
 
 
 def cleaning_stage(text_col: str, stop_words: Sequence[str], output_col: str = "cleaned_text") -> SQLTransformer:
@@ -187,6 +194,7 @@ def fit_on_tfidf(
     stop_words: Sequence[str],
     with_stylometry: bool = False,
     seed: int = 42,
+    penalty: float = 0.0,
 ) -> PipelineModel:
     """Fit ``kind`` on rows that ``featurizer`` has transformed; the returned model starts from raw text.
 
@@ -200,5 +208,5 @@ def fit_on_tfidf(
         assembler = VectorAssembler(inputCols=["tfidf_features", *FEATURE_COLUMNS], outputCol=features_col)
         rows = assembler.transform(rows)
         stages.append(assembler)
-    fitted = fit_vector_classifier(rows, features_col, target, kind, seed)
+    fitted = fit_vector_classifier(rows, features_col, target, kind, seed, penalty)
     return PipelineModel(stages=[*stages, *fitted.stages])

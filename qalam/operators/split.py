@@ -20,10 +20,10 @@ SPLIT_WEIGHTS = (0.70, 0.15, 0.15)
 BUCKETS = 10_000
 
 
-def split_bucket(key: str, seed: int = 42) -> Column:
-    """The key's bucket in [0, 10000) for ``seed``."""
+def split_bucket(key: str, seed: int = 42, buckets: int = BUCKETS) -> Column:
+    """The key's bucket in [0, ``buckets``) for ``seed``."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % BUCKETS
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets
 
 
 def split_label(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from qalam.functions.stylometry import FEATURE_COLUMNS
 from qalam.operators import metrics as me
 from qalam.operators import models as mo
+from qalam.operators import tuning as tu
 from qalam.operators.features import tfidf_pipeline
 from qalam.plans import corpus as cp
 from qalam.plans import modeling as md
@@ -125,6 +126,67 @@ def compare_human_ai_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+TUNED_PENALTIES = (0.0, 0.01, 0.1)
+
+
+def cross_validate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the logistic detector per L2 penalty and fold, all texts of a paper in one fold.
+
+    The penalty that does best on average is then fitted on all documents and saved.
+    """
+    ws = Workspace.of(spark, data_dir)
+    docs = spark.read.parquet(cp.labelled_features_path(ws)).where(F.col("cleaned_text") != "")
+
+    def evaluate(path: str) -> None:
+        results = tu.cross_validate(docs, "cleaned_text", "label", "paper_id", TUNED_PENALTIES)
+        results.write.parquet(path)
+
+    results = spark.read.parquet(ws.stage("reports/detector_folds", evaluate))
+    penalty = tu.best_penalty(results)
+
+    def fit(path: str) -> None:
+        featurizer = tfidf_pipeline("cleaned_text").fit(docs)
+        rows = featurizer.transform(docs)
+        stop = cp.stop_words(ws)
+        mo.fit_on_tfidf(rows, featurizer, "text", "label", "logistic", stop, penalty=penalty).write().save(path)
+
+    if penalty is not None:
+        print(f"Detector with penalty {penalty} fitted on all texts and saved at {ws.stage('models/detect_tuned', fit)}")
+    return results
+
+
+def calibrate_detector_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the logistic detector catches once at most 1 in 100 human validation texts is flagged.
+
+    The threshold is taken from validation texts alone and saved with the
+    detector; the test texts show what it does on texts it has never seen.
+    """
+    ws = Workspace.of(spark, data_dir)
+    keys = ["split", "record_id", "label"]
+
+    def score(path: str) -> None:
+        model = PipelineModel.load(detector_path(ws, "logistic"))
+        parts = [detection_docs(ws, s).withColumn("split", F.lit(s)) for s in ("val", "test")]
+        tu.score_of(model, parts[0].unionByName(parts[1]), "ai").select(*keys, "score").dropDuplicates(keys).write.parquet(path)
+
+    scores = spark.read.parquet(ws.stage("predictions/detect_logistic/scores", score))
+    human = scores.where("split = 'val' AND label = 'human'")
+
+    def calibrate(path: str) -> None:
+        threshold = tu.false_alarm_threshold(human, "score")
+        tu.save_calibrated(spark, PipelineModel.load(detector_path(ws, "logistic")), "ai", threshold, path)
+
+    threshold = tu.saved_threshold(spark, ws.stage("models/detect_calibrated", calibrate))
+    flagged = F.coalesce(F.col("score") > F.lit(threshold), F.lit(False))
+    is_human = F.col("label") == "human"
+    counts = scores.groupBy("split").agg(
+        F.count_if(is_human).alias("human_rows"), F.count_if(is_human & flagged).alias("false_alarms"),
+        F.count_if(~is_human).alias("ai_rows"), F.count_if(~is_human & flagged).alias("caught"),
+    )
+    both = spark.createDataFrame([("val", threshold), ("test", threshold)], "split string, threshold double")
+    return both.join(counts, "split", "left").na.fill(0, ["human_rows", "false_alarms", "ai_rows", "caught"])
+
+
 def score_incoming(ws: Workspace, incoming: DataFrame) -> DataFrame:
     """Incoming abstracts scored by the saved forest detector; NULL text is an empty document."""
     model = PipelineModel.load(detector_path(ws, "forest"))

@@ -14,6 +14,7 @@ Stages, each written under the run folder:
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,6 +160,26 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.label_index_table(train, TARGET, mo.fit_label_index(train, TARGET))
 
 
+def export_training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each document as a dense array of 5,000 weights with its split and numeric label, for training elsewhere.
+
+    Written to ``output_dir``, or to a folder of the run if none is given. A
+    method that the train split lacks gets the first number that no method has.
+    """
+    ws = Workspace.of(spark, data_dir)
+
+    def build(path: str) -> None:
+        index = mo.fit_label_index(split_rows(ws, "train").select(TARGET), TARGET)
+        rows = index.transform(spark.read.parquet(splits_path(ws)).dropDuplicates(["record_id"]))
+        rows.select(
+            "record_id", "split", F.col(mo.LABEL_INDEX).alias("label"), vector_to_array("tfidf_features").alias("features_vec")
+        ).write.parquet(path)
+
+    if output_dir is not None:
+        build(output_dir)
+    return spark.read.parquet(output_dir or ws.stage("training_matrix", build))
+
+
 def _train(spark: SparkSession, data_dir: str, kind: str, title: str) -> DataFrame:
     ws = Workspace.of(spark, data_dir)
     pred = distinct_records(predictions(ws, kind))

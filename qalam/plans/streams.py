@@ -21,12 +21,13 @@ from qalam.operators import models as mo
 from qalam.plans import corpus as cp
 from qalam.plans import detection as dt
 from qalam.plans import modeling as md
+from qalam.plans.monitoring import utc_day
 from qalam.plans.workspace import Workspace
-from qalam.session import new_run_dir
 from qalam.sources import tables
 from qalam.streaming import jobs as js
 
-def incoming_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def incoming_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """The incoming abstracts of ``data_dir`` read as a stream, with the columns of the batch table.
 
     The last letter stands in brackets to make the path a pattern: a stream then
@@ -34,7 +35,7 @@ def incoming_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = tables.table_path(data_dir, "incoming_abstracts")
     schema = tables.read_table(spark, data_dir, "incoming_abstracts").schema
-    return js.file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
+    return js.file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema, files_per_batch)
 
 
 def _paths(ws: Workspace, name: str) -> tuple[str, str]:
@@ -145,17 +146,60 @@ def stream_score_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _append(ws, "score_methods", scored)
 
 
-def stream_score_test_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved forest's prediction for each test row, read as a stream of featurised files."""
+def daily_detections(scored: DataFrame, output_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Submissions and flagged ones per day and channel, over all that the stream has brought so far.
+
+    A submission counts once, however often it is delivered, and on the UTC day
+    it was submitted, however late it arrives. To tell redelivery from a new
+    submission, the state store keeps every ``event_id``; no watermark drops
+    late rows. ``scored`` is a stream with ``event_id``, ``event_time``,
+    ``channel`` and ``prediction``; only these narrow columns are shuffled.
+    """
+    once = scored.select(
+        "event_id", utc_day("event_time").alias("day"), "channel", "prediction"
+    ).dropDuplicates(["event_id"])
+    keys = ["day", "channel", "prediction"]
+    js.running_counts(once, keys, output_dir, checkpoint_dir)
+    schema = "day date, channel string, prediction string, count bigint"
+    counts = js.latest_counts(scored.sparkSession, output_dir, keys, schema)
+    flagged = F.when(F.col("prediction") == "ai", F.col("count")).otherwise(0)
+    return counts.groupBy("day", "channel").agg(F.sum("count").alias("submissions"), F.sum(flagged).alias("predicted_ai"))
+
+
+def stream_daily_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of submitted abstracts and of those the saved detector flags, per channel."""
     ws = Workspace.of(spark, data_dir)
-    test = md.split_rows(ws, "test")
-    run = new_run_dir(spark, "test-split-stream")
-    test.write.parquet(f"{run}/files")
-    query, schema = start_featurized_scoring(
-        spark, f"{run}/files", test.schema, md.model_path(ws, "forest"), f"{run}/output", f"{run}/checkpoint"
-    )
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return js.read_sink(spark, f"{run}/output", schema)
+    stream = incoming_stream(spark, data_dir).select("event_id", "event_time", "channel", "text")
+    return daily_detections(dt.score_incoming(ws, stream), *_paths(ws, "daily_detections"))
+
+
+def continue_detection(
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str,
+    arriving: str | None = None,
+    batches: int | None = None,
+    files_per_batch: int = 1000,
+) -> DataFrame:
+    """Score arriving abstracts from where the last call with this ``run_dir`` has stopped.
+
+    The first call trains the detector from the tables of ``data_dir``. It is
+    kept below ``run_dir`` with results and checkpoint, so a later process needs
+    no more than this folder to go on: it trains nothing and repeats no file.
+    ``arriving`` is the folder where files land (the incoming abstracts of
+    ``data_dir`` if not given). With ``batches`` the call ends after so many
+    micro-batches, otherwise when all files present are scored. Returns all
+    rows scored so far, by this call or earlier ones.
+    """
+    ws = Workspace(spark, data_dir, run_dir.rstrip("/"), lasting=True)
+    if arriving is None:
+        stream = incoming_stream(spark, data_dir, files_per_batch)
+    else:
+        stream = js.file_stream(spark, arriving, tables.INCOMING_SCHEMA, files_per_batch)
+    scored = dt.score_incoming(ws, stream.select("event_id", "label", "text")).select("event_id", "label", "prediction")
+    out, ckpt = _paths(ws, "detect")
+    if batches is None:
+        js.append_to_parquet(scored, out, ckpt)
+    else:
+        js.stop_after(js.start_append(scored, out, ckpt), batches)
+    return js.read_sink(spark, out, scored.schema)

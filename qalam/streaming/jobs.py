@@ -15,6 +15,7 @@ many batches all counts are written together, and readers start from there.
 from __future__ import annotations
 
 import re
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -105,6 +106,28 @@ def start_append(
     return writer.start()
 
 
+def stop_after(query: StreamingQuery, batches: int, poll_seconds: float = 0.2) -> StreamingQuery:
+    """Let a started query process at least ``batches`` micro-batches, or all there is, then stop it.
+
+    A micro-batch that the stop interrupts is processed by the next query on the same checkpoint.
+    """
+    first = None
+    while query.isActive:
+        last = query.lastProgress
+        if last is not None and last["numInputRows"] > 0:
+            first = last["batchId"] if first is None else first
+            if last["batchId"] - first + 1 >= batches:
+                break
+        if query.status["message"] == "Waiting for data to arrive":
+            break
+        time.sleep(poll_seconds)
+    query.stop()
+    exc = query.exception()
+    if exc is not None:
+        raise RuntimeError(f"stream {query.name} failed: {exc}")
+    return query
+
+
 def running_counts(
     stream: DataFrame,
     keys: list[str],
