@@ -3,7 +3,7 @@
 Texts are compared after lower-casing A-Z. Rows are first grouped by length,
 then those whose length repeats by a hash of their first characters, and only
 those that still share both get a hash of their whole text. What repeats is
-passed on as a fixed-size key filter, so texts never move between machines; a
+passed on as a small key filter, so texts don't move between machines; a
 filter's false alarm costs one more hash and changes no result.
 """
 
@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalam.llm.frames import key_filter, lower_ascii, stored, with_possible_keys
+from qalam.llm.frames import KeyFilter, key_filter, lower_ascii, stored, with_possible_keys
 from qalam.sources.tables import read_table
 
 PREFIX_CHARS = 200
 
 
-def _repeated(rows: DataFrame, key: Column) -> DataFrame:
+def _repeated(rows: DataFrame, key: Column) -> KeyFilter:
     return key_filter(rows.groupBy(key.alias("_key")).count().where("count > 1"), "_key")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,9 @@ from qalam.session import new_run_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# A key filter has 2**23 bits: 1 MB, whatever the number of keys.
-FILTER_BITS = 1 << 23
+# Bits of a key filter for each key, and at most: 256 MB, which is what may be broadcast.
+BITS_PER_KEY = 16
+MOST_BITS = 1 << 31
 
 
 def stored(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
@@ -36,30 +38,54 @@ def lower_ascii(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
-def key_filter(keys: DataFrame, key: str) -> DataFrame:
-    """A fixed-size bitmap of the 64-bit values in ``keys[key]``, as rows of 4 KB."""
-    slot = F.pmod(F.col(key), F.lit(FILTER_BITS)) + 1
-    return keys.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
+@dataclass
+class KeyFilter:
+    """64-bit keys to look for, with a bitmap of ``bits`` made from them, as rows of 4 KB, or none if there are too many."""
+
+    keys: DataFrame
+    bits: int
+    bitmap: DataFrame | None
+
+
+def key_filter(keys: DataFrame, key: str) -> KeyFilter:
+    """A filter of the 64-bit values in ``keys[key]``, sized by their number.
+
+    About one in sixteen other keys passes, fewer than one in four where the
+    filter has its full size. For still more keys the filter holds the keys themselves.
+    """
+    keys = stored(keys.select(F.col(key).alias("_wanted_key")).where("_wanted_key is not null").distinct(), "keys")
+    n = keys.count()
+    bits = min(1 << max(BITS_PER_KEY * n - 1, 1 << 15).bit_length(), MOST_BITS)
+    if 4 * n > bits:
+        return KeyFilter(keys, bits, None)
+    slot = F.pmod("_wanted_key", F.lit(bits)) + 1
+    bitmap = keys.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits")
     )
+    return KeyFilter(keys, bits, bitmap)
 
 
-def with_possible_keys(df: DataFrame, key: Column, keys: DataFrame, name: str) -> DataFrame:
-    """Add boolean ``name``: false only where ``key`` is certainly not in the filter ``keys``.
+def with_possible_keys(df: DataFrame, key: Column, wanted: KeyFilter, name: str) -> DataFrame:
+    """Add boolean ``name``: false only where ``key`` is certainly not among ``wanted``.
 
     A true value can be wrong, so the caller still has to compare the keys; the
-    filter only keeps work and shuffles away from rows that cannot match. It is
-    broadcast, which its fixed size allows.
+    filter only keeps work and shuffles away from rows that cannot match. Its
+    bitmap is broadcast, which its greatest size allows. Without a bitmap the
+    keys are joined, which shuffles the rows but lets no wrong one pass.
     """
-    slot = F.pmod(key, F.lit(FILTER_BITS)) + 1
+    columns = df.columns
+    if wanted.bitmap is None:
+        found = wanted.keys.withColumn("_is_wanted", F.lit(True))
+        joined = df.withColumn("_wanted_key", key).join(found, "_wanted_key", "left")
+        return joined.select(*columns, F.coalesce("_is_wanted", F.lit(False)).alias(name))
+    slot = F.pmod(key, F.lit(wanted.bits)) + 1
     position = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("_bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
     bit = F.expr("getbit(_byte, _position)")
-    columns = df.columns
     return (
         df.withColumn("_slot", F.bitmap_bucket_number(slot))
         .withColumn("_position", F.pmod(position, F.lit(8)).cast("int"))
-        .join(F.broadcast(keys), F.col("_slot") == F.col("_bucket"), "left")
+        .join(F.broadcast(wanted.bitmap), F.col("_slot") == F.col("_bucket"), "left")
         .withColumn("_byte", F.coalesce(byte, F.lit(0)))
         .select(*columns, (bit == 1).alias(name))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 
@@ -13,7 +14,7 @@ from qalam.llm.fingerprints import likeness, similar_documents, with_fingerprint
 from qalam.llm.language_id import document_languages, predict_languages, train_language_model
 from qalam.llm.line_quality import document_quality, drop_low_quality
 from qalam.llm.personal_data import KINDS, base_spans, document_personal_data, find_personal_data, redact
-from qalam.llm.url_filter import train_url_filter
+from qalam.llm.url_filter import judged_pages, train_url_filter
 from qalam.sources.tables import read_table
 
 FORMS = (
@@ -155,7 +156,29 @@ def test_host_endings_are_counted_over_all_rows(spark):
     rules = {"com/ads/": "block", "com/doc/": "allow"}
     urls = spark.range(600).selectExpr("concat('http://h', id div 3, '.com/', if(id % 3 = 0, 'ads/', 'doc/'), id) url")
     endings = train_url_filter(urls, rules, examples=30, trees=1).endings.collect()
-    assert len(endings) == 200 and {round(r.ending_blocked, 6) for r in endings} == {round(1 / 3, 6)}
+    assert len(endings) == 200 and {(r.n, r.bad) for r in endings} == {(3, 1)}
+
+
+def test_labelled_hosts_get_their_other_pages_blocked(spark):
+    # Invented hosts below one domain: some are labelled as bad, the domain itself is not.
+    bad = [f"casino{i}.example.com" for i in range(40)]
+    good = [f"news{i}.example.com" for i in range(160)]
+    rows = [(f"http://{h}/{p}/{k * 37 % 101}", int(h in bad)) for h in bad + good for k, p in enumerate("abcdefgh")]
+    pages = [f"http://{h}/new/7" for h in bad + good]
+    urls = spark.createDataFrame([(u, "kept", 7) for u in pages * 2], "url string, features string, n_chars int")
+    labelled = spark.createDataFrame(rows, "url string, bad int")
+    judged = train_url_filter(urls, {}, labelled=labelled).judge(urls)
+    assert judged.columns == ["url", "features", "n_chars", "host", "path", "rule", "verdict"]
+    rows = judged.collect()
+    assert len(rows) == 400 and {(r.features, r.n_chars) for r in rows} == {("kept", 7)}
+    blocked = {r.host for r in rows if r.verdict == "block"}
+    assert len(blocked & set(good)) <= 2 and len(blocked & set(bad)) >= 36
+
+
+def test_ordinary_pages_are_allowed(spark, data_root):
+    """Rules teach nothing about other addresses, so few of these may be blocked."""
+    rows = judged_pages(spark, os.path.join(data_root, "sf0.1")).where("rule is null").collect()
+    assert sum(r.verdict == "block" for r in rows) <= 0.03 * len(rows)
 
 
 def test_fingerprints_estimate_similarity(spark):
