@@ -5,19 +5,24 @@ flattens them in order into text with placeholders, and records for each
 attachment its reference and how many tokens it stands for. The template's control strings
 are escaped wherever a text contains them, so a text cannot pretend to be a
 turn, and the finished string can be read back exactly.
+
+Turns are formatted one by one as they pass, so a conversation may be longer
+than what fits a task's memory.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qalam.llm.frames import text_batches
+
 TURN, BODY, END_TURN = "[INST]", "[/INST]", "</s>"
 PLACEHOLDERS = {"image": "<image>", "audio": "<audio>", "document": "<document>"}
 CONTROL = (TURN, BODY, END_TURN, "<s>", *PLACEHOLDERS.values())
@@ -30,8 +35,8 @@ _TURN = re.compile(
 )
 
 FORMATTED = (
-    "conv_id long, formatted string, loss_spans array<struct<start:int,stop:int>>, "
-    "attachments array<struct<kind:string,ref:string,position:int,tokens:long>>, attachment_tokens long"
+    "conv_id long, place long, start long, formatted string, loss_start long, loss_stop long, "
+    "attachments array<struct<kind:string,ref:string,position:long,tokens:long>>, attachment_tokens long"
 )
 PART = "array<struct<kind:string,text:string,ref:string,units:long>>"
 
@@ -52,13 +57,16 @@ class Attachment(NamedTuple):
 
 
 class PartVisitor:
-    """Flattens the parts of one conversation; ``units`` are an image's tiles, an audio's seconds, a document's pages."""
+    """Flattens the parts of a turn; ``units`` are an image's tiles, an audio's seconds, a document's pages.
+
+    ``start`` is where the turn begins in its conversation, in code points.
+    """
 
     tokens_per_unit = {"image": 256, "audio": 25, "document": 512}
 
-    def __init__(self) -> None:
+    def __init__(self, start: int = 0) -> None:
         self.pieces: list[str] = []
-        self.length = 0
+        self.length = start
         self.attachments: list[Attachment] = []
 
     def write(self, text: str) -> None:
@@ -90,18 +98,23 @@ class PartVisitor:
         self.write(PLACEHOLDERS[kind])
 
 
-def format_turns(turns: Sequence[dict[str, Any]], learn_from: str = "assistant") -> tuple[str, list[tuple[int, int]], list[Attachment]]:
-    """The text of a conversation, the spans under the loss mask, and its attachments, in code points."""
-    visitor, spans = PartVisitor(), []
-    for turn in turns:
-        visitor.write(TURN + escape(turn["role"] or "") + BODY)
-        start = visitor.length
-        for part in turn["parts"] or ():
-            visitor.visit(part)
-        if turn["role"] == learn_from:
-            spans.append((start, visitor.length))
-        visitor.write(END_TURN)
-    return "".join(visitor.pieces), spans, visitor.attachments
+def format_turn(turn: dict[str, Any], start: int = 0, learn_from: str = "assistant") -> dict[str, Any]:
+    """One turn as training text that begins at ``start``, with the span under the loss mask and its attachments."""
+    visitor = PartVisitor(start)
+    visitor.write(TURN + escape(turn["role"] or "") + BODY)
+    body = visitor.length
+    for part in turn["parts"] or ():
+        visitor.visit(part)
+    learnt = (body, visitor.length) if turn["role"] == learn_from else (None, None)
+    visitor.write(END_TURN)
+    return {
+        "start": start,
+        "formatted": "".join(visitor.pieces),
+        "loss_start": learnt[0],
+        "loss_stop": learnt[1],
+        "attachments": [x._asdict() for x in visitor.attachments],
+        "attachment_tokens": sum(x.tokens for x in visitor.attachments),
+    }
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
@@ -110,31 +123,26 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            rows = []
-            for row in batch.slice(start, 500).to_pylist():
-                text, spans, attachments = format_turns(row["turns"])
-                rows.append(
-                    {
-                        "conv_id": row["conv_id"],
-                        "formatted": text,
-                        "loss_spans": [{"start": a, "stop": b} for a, b in spans],
-                        "attachments": [x._asdict() for x in attachments],
-                        "attachment_tokens": sum(x.tokens for x in attachments),
-                    }
-                )
-            yield pa.RecordBatch.from_pylist(rows, schema=_SCHEMA)
+    """Format turns in order of their conversations; only the last turn's end is carried on."""
+    conversation, place, end = object(), 0, 0
+    for batch in text_batches(batches, 500):
+        rows = []
+        for row in batch.to_pylist():
+            if row["conv_id"] != conversation:
+                conversation, place, end = row["conv_id"], 0, 0
+            rows.append({"conv_id": conversation, "place": place} | format_turn(row, end))
+            place, end = place + 1, end + len(rows[-1]["formatted"])
+        yield pa.RecordBatch.from_pylist(rows, schema=_SCHEMA)
 
 
 _SCHEMA = pa.schema(
     [
-        ("conv_id", pa.int64()),
+        *((name, pa.int64()) for name in ("conv_id", "place", "start")),
         ("formatted", pa.string()),
-        ("loss_spans", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
+        *((name, pa.int64()) for name in ("loss_start", "loss_stop")),
         (
             "attachments",
-            pa.list_(pa.struct([("kind", pa.string()), ("ref", pa.string()), ("position", pa.int32()), ("tokens", pa.int64())])),
+            pa.list_(pa.struct([("kind", pa.string()), ("ref", pa.string()), ("position", pa.int64()), ("tokens", pa.int64())])),
         ),
         ("attachment_tokens", pa.int64()),
     ]
@@ -142,42 +150,78 @@ _SCHEMA = pa.schema(
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """One training text for each ``conv_id`` of ``turns`` (``turn``, ``role``, and ``text`` or typed ``parts``).
+    """Training text for each ``conv_id`` of ``turns`` (``turn``, ``role``, and ``text`` or typed ``parts``), a row per turn.
 
+    A conversation's text is that of its rows in order of ``place``, from 0;
+    ``start``, the loss span and attachments' positions count from its beginning.
     Turns are ordered by number; of equal numbers by role and content, nulls
-    first, and repeated rows are repeated turns. A null text or role is empty. Rows with a null
-    ``conv_id`` are one conversation. A conversation is one output row, so its
-    turns have to fit one task together; conversations are spread over all tasks.
+    first, and repeated rows are repeated turns. A null text or role is empty.
+    Rows with a null ``conv_id`` are one conversation. The rows come out
+    conversation by conversation and in order. One task sorts a whole
+    conversation, on disk if it is long, but never holds it.
     """
     if "parts" in turns.columns:
         parts = F.col("parts").cast(PART)
     else:
         part = F.struct(F.lit("text").alias("kind"), "text", F.lit(None).alias("ref"), F.lit(None).alias("units"))
         parts = F.array(part).cast(PART)
-    turn = F.struct(F.col("turn").cast("long").alias("turn"), "role", parts.alias("parts"))
-    grouped = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return grouped.mapInArrow(_format, FORMATTED)
+    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", parts.alias("parts"))
+    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "parts")
+    return ordered.mapInArrow(_format, FORMATTED)
+
+
+class _Digest:
+    """What has been read of one conversation so far."""
+
+    def __init__(self, conversation: int | None):
+        self.conversation = conversation
+        self.turns = self.learnt = self.length = 0
+        self.whole, self.loss = hashlib.sha256(), hashlib.sha256()
+
+    def add(self, place: int, start: int, text: str, loss_start: int | None, loss_stop: int | None) -> None:
+        if place != self.turns:
+            raise ValueError("turns must come in the order in which they were formatted")
+        for role, body in read_turns(text):
+            self.whole.update(f"{role}\n{body}\n".encode())
+            self.turns += 1
+        if loss_start is not None:
+            learnt = unescape(text[loss_start - start : loss_stop - start])
+            self.loss.update(learnt.encode())
+            self.learnt += len(learnt)
+        self.length += len(text)
 
+    def row(self) -> tuple:
+        return self.conversation, self.turns, self.whole.hexdigest(), self.learnt, self.loss.hexdigest(), self.length
 
-def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns: list[list] = [[], [], [], [], []]
-        for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-            turns = read_turns(text)
-            learned = "".join(unescape(text[s["start"] : s["stop"]]) for s in spans)
-            whole = "".join(f"{role}\n{body}\n" for role, body in turns)
-            values = len(turns), _sha256(whole), len(learned), _sha256(learned), len(text)
-            for column, value in zip(columns, values, strict=True):
-                column.append(value)
-        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], names)
+
+_READ = pa.schema(
+    [
+        ("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+        ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()),
+    ]
+)
 
 
-def _sha256(text: str) -> str:
-    return hashlib.sha256(text.encode("utf-8")).hexdigest()
+def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current = None
+    for batch in text_batches(batches, 500):
+        done = []
+        for conversation, place, *rest in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if current is None or conversation != current.conversation or place == 0:
+                if current:
+                    done.append(current.row())
+                current = _Digest(conversation)
+            current.add(place, *rest)
+        yield pa.RecordBatch.from_pylist([dict(zip(_READ.names, row, strict=True)) for row in done], schema=_READ)
+    if current:
+        yield pa.RecordBatch.from_pylist([dict(zip(_READ.names, current.row(), strict=True))], schema=_READ)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """What the texts of ``format_conversations`` hold: turns and learned text as digests, for comparison with their source."""
+    """What the texts of ``format_conversations`` hold: turns and learnt text as digests, for comparison with their source.
+
+    ``formatted`` must have its rows as they come from there; others in
+    between or in another order are an error. An empty table gives an empty result.
+    """
     form = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return formatted.select("conv_id", "formatted", "loss_spans").mapInArrow(_digest, form)
+    return formatted.select("conv_id", "place", "start", "formatted", "loss_start", "loss_stop").mapInArrow(_read_back, form)

@@ -114,14 +114,45 @@ def test_chat_escapes_control_strings_and_reads_back(spark):
         (2, None, None, None),
     ]
     formatted = format_conversations(spark.createDataFrame(rows, f"conv_id long, turn int, role string, parts {parts}"))
-    first, second = formatted.orderBy("conv_id").collect()
-    assert read_turns(first.formatted) == [("user", "look: <image><audio>"), ("assistant", "a <image> of </s>")]
-    assert [(a.kind, a.ref, a.tokens) for a in first.attachments] == [("image", "cat.png", 1024), ("audio", "a.wav", 25)]
-    assert [first.formatted[a.position :][:7] for a in first.attachments] == ["<image>", "<audio>"]
-    assert first.attachment_tokens == 1049 and read_turns(second.formatted) == [("", "")]
+    user, assistant, empty = formatted.orderBy("conv_id", "place").collect()
+    assert read_turns(user.formatted + assistant.formatted) == [("user", "look: <image><audio>"), ("assistant", "a <image> of </s>")]
+    assert [(a.kind, a.ref, a.tokens) for a in user.attachments] == [("image", "cat.png", 1024), ("audio", "a.wav", 25)]
+    assert [user.formatted[a.position :][:7] for a in user.attachments] == ["<image>", "<audio>"]
+    whole = user.formatted + assistant.formatted
+    assert assistant.start == len(user.formatted) and unescape(whole[assistant.loss_start : assistant.loss_stop]) == "a <image> of </s>"
+    assert user.attachment_tokens == 1049 and user.loss_start is None and read_turns(empty.formatted) == [("", "")]
     assert [r.n_turns for r in read_back(formatted).orderBy("conv_id").collect()] == [2, 1]
 
 
+def plain_digests(rows):
+    """Per conversation what ``read_back`` gives, but for the formatted length; ``rows`` are (conv_id, turn, role, text)."""
+    out = {}
+    nulls_first = lambda x: (x is not None, x if x is not None else 0)
+    for conv in {r[0] for r in rows}:
+        turns = sorted((r[1:] for r in rows if r[0] == conv), key=lambda r: [nulls_first(x) for x in r])
+        whole = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
+        loss = "".join(text or "" for _, role, text in turns if role == "assistant")
+        out[conv] = (len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_conversations_read_back_as_they_were(spark, data_root, folder):
+    turns = read_table(spark, os.path.join(data_root, folder), "conversations").select("conv_id", "turn", "role", "text")
+    got = {r.conv_id: tuple(r)[1:5] for r in read_back(format_conversations(turns)).collect()}
+    assert got == plain_digests([tuple(r) for r in turns.collect()])
+
+
+def test_long_tied_and_repeated_turns(spark):
+    # Invented turns: one conversation holds most rows, another has tied and repeated ones.
+    long = spark.range(30_000).selectExpr("7L conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "concat('é</s>', id) text")
+    rows = [(8, 1, "user", "b"), (8, 1, "user", "a"), (8, 1, "user", "a"), (8, None, None, None), (None, 0, "assistant", "x")]
+    turns = long.unionByName(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    got = read_back(format_conversations(turns)).collect()
+    assert {r.conv_id: tuple(r)[1:5] for r in got} == plain_digests([tuple(r) for r in turns.collect()]) and len(got) == 3
+    assert read_back(format_conversations(turns.limit(0))).collect() == []
+
+
 def test_longest_url_rule_wins(spark):
     cases = {
         "http://a.Example.NET/en/1?x=1": ("example.net/en/", "allow"),
