@@ -11,15 +11,15 @@ and the pairs that share one are verified on the full shingle sets.
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qalam.llm.exact_dedup import deduplicate
-from qalam.llm.frames import key_filter, stored, text_batches, with_possible_keys
+from qalam.llm.frames import key_filter, lower_ascii, stored, text_batches, with_possible_keys
 from qalam.llm.near_dedup import band_rows
 from qalam.llm.shingles import MinHasher, shingle_hasher
 
@@ -54,19 +54,29 @@ def with_fingerprints(docs: DataFrame, names: Mapping[str, str], width: int = 5)
     return docs.mapInArrow(_fingerprint(names, width), form)
 
 
+def agreement(a: Sequence[str], b: Sequence[str]) -> np.ndarray:
+    """The similarity of texts that their fingerprints imply, pair by pair, from 0 to 1."""
+    x, y = (np.frombuffer(b"".join(map(base64.b64decode, prints)), np.uint8).reshape(-1, HASHES) for prints in (a, b))
+    return np.maximum(((x == y).mean(1) - 1 / 256) / (1 - 1 / 256), 0.0)
+
+
 def likeness(a: str, b: str) -> Column:
-    """The similarity that two fingerprint columns imply, from 0 to 1."""
-    places = F.sequence(F.lit(1), F.lit(2 * HASHES), F.lit(2))
-    x, y = F.hex(F.unbase64(a)), F.hex(F.unbase64(b))
-    same = F.size(F.filter(places, lambda k: F.substring(x, k, F.lit(2)) == F.substring(y, k, F.lit(2)))) / HASHES
-    return F.greatest(F.lit(0.0), (same - 1 / 256) / (1 - 1 / 256))
+    """``agreement`` of two fingerprint columns."""
+    compare = F.pandas_udf(lambda x, y: pd.Series(agreement(x, y)), "double")
+    return compare(F.col(a), F.col(b))
+
+
+def _distinct_prints(docs: DataFrame, width: int) -> DataFrame:
+    """The fingerprint of each distinct text with words, under the largest doc_id that has it."""
+    digest = F.sha2(lower_ascii(F.col("text")), 256)
+    rows = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(F.col("doc_id").cast("long").alias("doc_id"), "text", digest.alias("digest"))
+    prints = with_fingerprints(rows, {"text": "fingerprint"}, width).select("digest", "doc_id", F.unbase64("fingerprint").alias("minima"))
+    return prints.groupBy("digest").agg(F.max(F.struct("doc_id", "minima")).alias("_last")).select("_last.*")
 
 
-def _bands(docs: DataFrame, width: int, rows: int) -> DataFrame:
-    prints = with_fingerprints(docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), {"text": "fingerprint"}, width)
-    return prints.select(
-        "doc_id", F.unbase64("fingerprint").alias("minima"), F.explode(F.sequence(F.lit(0), F.lit(HASHES // rows - 1))).alias("band")
-    ).select("doc_id", "band", F.substring("minima", F.col("band") * rows + 1, F.lit(rows)).alias("minima"))
+def _bands(prints: DataFrame, rows: int) -> DataFrame:
+    bands = prints.select("doc_id", "minima", F.explode(F.sequence(F.lit(0), F.lit(HASHES // rows - 1))).alias("band"))
+    return bands.select("doc_id", "band", F.substring("minima", F.col("band") * rows + 1, F.lit(rows)).alias("minima"))
 
 
 def _jaccard(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -93,11 +103,16 @@ def similar_documents(queries: DataFrame, docs: DataFrame, width: int = 5, thres
     Null texts and texts without words are similar to nothing.
     """
     rows = band_rows(threshold)
-    queries, docs = (deduplicate(df.select(F.col("doc_id").cast("long").alias("doc_id"), "text")) for df in (queries, docs))
-    asked = _bands(queries, width, rows).withColumnRenamed("doc_id", "query_id")
-    pairs = stored(asked.join(_bands(docs, width, rows), ["band", "minima"]).select("query_id", "doc_id").distinct(), "similar-pairs")
-    wanted = key_filter(pairs.select(F.xxhash64("doc_id").alias("key")), "key")
-    texts = with_possible_keys(docs, F.xxhash64("doc_id"), wanted, "_wanted").where("_wanted").select("doc_id", "text")
-    asked_texts = queries.select(F.col("doc_id").alias("query_id"), F.col("text").alias("query_text"))
-    found = pairs.join(asked_texts, "query_id").join(texts, "doc_id")
+    asked, offered = (_bands(stored(_distinct_prints(df, width), "similar-prints"), rows) for df in (queries, docs))
+    asked, key = asked.withColumnRenamed("doc_id", "query_id"), F.xxhash64("band", "minima")
+    # Most bands of ``docs`` are in no query, and aren't shuffled.
+    offered = with_possible_keys(offered, key, key_filter(asked.select(key.alias("key")), "key"), "_asked").where("_asked")
+    pairs = stored(asked.join(offered, ["band", "minima"]).select("query_id", "doc_id").distinct(), "similar-pairs")
+
+    def texts(df: DataFrame, id: str, text: str) -> DataFrame:
+        rows = df.select(F.col("doc_id").cast("long").alias(id), F.col("text").alias(text))
+        wanted = key_filter(pairs.select(F.xxhash64(id).alias("key")), "key")
+        return with_possible_keys(rows, F.xxhash64(id), wanted, "_wanted").where("_wanted").drop("_wanted")
+
+    found = pairs.join(texts(queries, "query_id", "query_text"), "query_id").join(texts(docs, "doc_id", "text"), "doc_id")
     return found.mapInArrow(_jaccard(width), "query_id long, doc_id long, similarity double").where(F.col("similarity") >= threshold)
