@@ -74,9 +74,13 @@ def _distinct_prints(docs: DataFrame, width: int) -> DataFrame:
     return prints.groupBy("digest").agg(F.max(F.struct("doc_id", "minima")).alias("_last")).select("_last.*")
 
 
+def _band(minima: str, band: Column, rows: int) -> Column:
+    return F.substring(minima, band * rows + 1, F.lit(rows))
+
+
 def _bands(prints: DataFrame, rows: int) -> DataFrame:
     bands = prints.select("doc_id", "minima", F.explode(F.sequence(F.lit(0), F.lit(HASHES // rows - 1))).alias("band"))
-    return bands.select("doc_id", "band", F.substring("minima", F.col("band") * rows + 1, F.lit(rows)).alias("minima"))
+    return bands.withColumn("part", _band("minima", F.col("band"), rows))
 
 
 def _jaccard(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -104,10 +108,14 @@ def similar_documents(queries: DataFrame, docs: DataFrame, width: int = 5, thres
     """
     rows = band_rows(threshold)
     asked, offered = (_bands(stored(_distinct_prints(df, width), "similar-prints"), rows) for df in (queries, docs))
-    asked, key = asked.withColumnRenamed("doc_id", "query_id"), F.xxhash64("band", "minima")
+    asked, key = asked.withColumnsRenamed({"doc_id": "query_id", "minima": "asked"}), F.xxhash64("band", "part")
     # Most bands of ``docs`` are in no query, and aren't shuffled.
-    offered = with_possible_keys(offered, key, key_filter(asked.select(key.alias("key")), "key"), "_asked").where("_asked")
-    pairs = stored(asked.join(offered, ["band", "minima"]).select("query_id", "doc_id").distinct(), "similar-pairs")
+    offered = with_possible_keys(offered, key, key_filter(asked.select(key.alias("key")), "key"), "_wanted").where("_wanted")
+    # Two texts that share several bands are a pair in the first of them only.
+    places = F.sequence(F.lit(0), F.lit(HASHES // rows - 1))
+    before = F.exists(places, lambda k: (k < asked["band"]) & (_band("asked", k, rows) == _band("minima", k, rows)))
+    same = (asked["band"] == offered["band"]) & (asked["part"] == offered["part"])
+    pairs = stored(asked.join(offered, same & ~before).select("query_id", "doc_id"), "similar-pairs")
 
     def texts(df: DataFrame, id: str, text: str) -> DataFrame:
         rows = df.select(F.col("doc_id").cast("long").alias(id), F.col("text").alias(text))
