@@ -143,12 +143,13 @@ def fit_line_model(texts: list[str], good: np.ndarray, rounds: int = 150, rate:
     return LineModel(theta[:-1].astype(np.float32), float(theta[-1]))
 
 
-def train_line_model(docs: DataFrame, labels: DataFrame, documents: int = 3000) -> LineModel:
+def train_line_model(docs: DataFrame, labels: DataFrame, documents: int = 3000, longest: int = 50_000) -> LineModel:
     """Fit on the ``text`` of ``docs`` that ``labels`` (``doc_id``, ``quality``: 1 good, 0 bad) marks.
 
     About ``documents`` labels are used, chosen by a hash of the id; only their
-    texts are moved. Rows with a null are left out. Without any, every document
-    scores one half.
+    texts are moved. The model is fitted on the driver, so texts of more than
+    ``longest`` characters don't take part: together the two bound its memory.
+    Rows with a null are left out. Without any, every document scores one half.
     """
     labels = labels.select(F.col("doc_id").cast("long").alias("_labelled"), "quality").dropna()
     share = F.lit(1_000_000 * documents / max(labels.count(), 1))
@@ -157,6 +158,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, documents: int = 3000)
     own = F.col("doc_id").cast("long")
     wanted = key_filter(chosen.select(key.alias("key")), "key")
     texts = with_possible_keys(docs.select("doc_id", "text"), F.xxhash64(own), wanted, "_wanted").where("_wanted")
+    texts = texts.where(F.char_length("text") <= longest)
     rows = texts.join(chosen, own == F.col("_labelled")).select("text", "quality").dropna().toPandas()
     if rows.empty:
         return LineModel(np.zeros(line_features([""])[0].shape[1], np.float32), 0.0)

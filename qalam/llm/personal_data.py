@@ -82,10 +82,13 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def context_marks(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, str, int, bool, bool]]:
+def context_marks(
+    text: str, base: list[tuple[int, int, int]], shortest_value: int = SHORTEST_VALUE
+) -> list[tuple[int, int, str, int, bool, bool]]:
     """Values, the words before them, a hash of the value, whether its form is known, and whether ``base`` has it.
 
-    Values are the spans of ``base``, of overlapping ones the first, and between them words with a digit.
+    Values are the spans of ``base``, of overlapping ones the first, and between them words
+    with a digit and at least ``shortest_value`` characters.
     """
     marks: list[tuple[int, int, str, int, bool, bool]] = []
 
@@ -104,7 +107,7 @@ def context_marks(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int
             if FIRST_GROUP.fullmatch(text, start, end) and (more := MORE_GROUPS.match(text, end, first)):
                 end = more.end()
             at = end
-            if end - start >= SHORTEST_VALUE:
+            if end - start >= shortest_value:
                 mark(start, end, False)
         if free <= first < last:
             mark(first, last, True)
@@ -112,7 +115,7 @@ def context_marks(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int
     return marks
 
 
-def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find(batches: Iterator[pa.RecordBatch], shortest_value: int) -> Iterator[pa.RecordBatch]:
     base_type = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("stop", pa.int32())]))
     mark_type = pa.list_(
         pa.struct(
@@ -128,15 +131,15 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column(2).to_pylist():
             base = base_spans(text or "")
             bases.append([dict(zip(names[0], x, strict=True)) for x in base])
-            marks.append([dict(zip(names[1], x, strict=True)) for x in context_marks(text or "", base)])
+            marks.append([dict(zip(names[1], x, strict=True)) for x in context_marks(text or "", base, shortest_value)])
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(bases, base_type), pa.array(marks, mark_type)],
             ["id", "row", "base", "marks"],
         )
 
 
-def trusted_patterns(marks: DataFrame) -> DataFrame:
-    """The ``pattern``s whose values are mostly known, after ``ROUNDS`` of scoring.
+def trusted_patterns(marks: DataFrame, least_values: int = LEAST_VALUES, least_trust: float = TRUST) -> DataFrame:
+    """The ``pattern``s with ``least_values`` or more, mostly known values, after ``ROUNDS`` of scoring.
 
     A pattern's score is the mean of its values' scores, with one unknown value
     added; a value that no form gives away scores as high as the likeliest of
@@ -149,7 +152,7 @@ def trusted_patterns(marks: DataFrame) -> DataFrame:
         patterns = edges.groupBy("pattern").agg(
             F.count("*").alias("n"), (F.sum("score") / (F.count("*") + 1)).alias("trust")
         )
-        trusted = stored(patterns.where((F.col("n") >= LEAST_VALUES) & (F.col("trust") >= TRUST)), "personal-data-trusted")
+        trusted = stored(patterns.where((F.col("n") >= least_values) & (F.col("trust") >= least_trust)), "personal-data-trusted")
         if step < ROUNDS - 1:
             reached = edges.where("not known").select("pattern", "value").join(trusted, "pattern")
             best = reached.groupBy("value").agg(F.max(F.struct("trust", "pattern")).alias("best"))
@@ -163,17 +166,30 @@ def trusted_patterns(marks: DataFrame) -> DataFrame:
     return trusted.select("pattern")
 
 
-def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def find_personal_data(
+    docs: DataFrame,
+    id: str = "doc_id",
+    text: str = "text",
+    shortest_value: int = SHORTEST_VALUE,
+    least_values: int = LEAST_VALUES,
+    least_trust: float = TRUST,
+) -> DataFrame:
     """``id``, ``row`` (a hash of the text) and ``spans`` for every row of ``docs``.
 
     ``spans`` holds (kind, start, stop) in code points, by kind and start; kinds
     are numbered as in ``KINDS``, and ``identifier`` comes after them. A null
     or empty text has none. Repeated rows each get their spans.
+
+    Identifiers without a fixed form are found from ``shortest_value``
+    characters on, since shorter ones are mostly years and amounts, and after
+    words that precede at least ``least_values`` different values, since fewer
+    say little about the words, and whose values are known to a share of ``least_trust``.
+    Lower them to find more, at the price of false finds.
     """
     rows = spread(docs.select(F.col(id).cast("long").alias("id"), F.xxhash64(text).alias("row"), F.col(text).alias("text")))
-    found = stored(rows.mapInArrow(_find, FOUND), "personal-data")
+    found = stored(rows.mapInArrow(lambda batches: _find(batches, shortest_value), FOUND), "personal-data")
     marks = found.select("id", "row", F.explode("marks").alias("mark")).select("id", "row", "mark.*")
-    new = marks.where("not based").join(trusted_patterns(marks), "pattern")
+    new = marks.where("not based").join(trusted_patterns(marks, least_values, least_trust), "pattern")
     new = new.groupBy("id", "row").agg(
         F.collect_set(F.struct(F.lit(len(KINDS)).alias("kind"), "start", "stop")).alias("more")
     )
@@ -199,12 +215,15 @@ def _mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(columns | {"text": pa.array(texts, pa.string())})
 
 
-def redact(docs: DataFrame) -> DataFrame:
+def redact(
+    docs: DataFrame, shortest_value: int = SHORTEST_VALUE, least_values: int = LEAST_VALUES, least_trust: float = TRUST
+) -> DataFrame:
     """``docs`` with everything that ``find_personal_data`` marks in ``text`` replaced by its kind, like ``[EMAIL]``.
 
     Only rows with something to replace are shuffled.
     """
-    found = find_personal_data(docs).where(F.size("spans") > 0)
+    bounds = {"shortest_value": shortest_value, "least_values": least_values, "least_trust": least_trust}
+    found = find_personal_data(docs, **bounds).where(F.size("spans") > 0)
     found = stored(found.select(F.col("row").alias("_row"), F.col("spans").alias("_spans")).dropDuplicates(["_row"]), "personal-data-spans")
     marked = with_possible_keys(docs, F.xxhash64("text"), key_filter(found, "_row"), "_marked")
     touched = marked.where("_marked").drop("_marked").withColumn("_row", F.xxhash64("text")).join(found, "_row", "left").drop("_row")

@@ -7,12 +7,13 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from qalam.llm.chat_format import escape, format_conversations, read_back, read_turns, unescape
 from qalam.llm.fingerprints import likeness, similar_documents, with_fingerprints
 from qalam.llm.language_id import document_languages, predict_languages, train_language_model
-from qalam.llm.line_quality import document_quality, drop_low_quality
+from qalam.llm.line_quality import document_quality, drop_low_quality, train_line_model
 from qalam.llm.personal_data import KINDS, base_spans, document_personal_data, find_personal_data, redact
 from qalam.llm.url_filter import judged_pages, train_url_filter
 from qalam.sources.tables import read_table
@@ -90,6 +91,17 @@ def test_no_pattern_vouches_for_its_own_values(spark):
     assert found_identifiers(spark, texts) == sorted([f"id-{i:04}" for i in range(10)] * 2 + ["id-9999"])
 
 
+def test_short_and_rare_identifiers_are_found_on_request(spark):
+    # Made-up numbers: three emails vouch for the words before a short one.
+    texts = [f"reach a{k}@mail.example" for k in range(3)] + ["reach 4711"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    last = lambda **bounds: find_personal_data(docs, **bounds).where("id = 3").first().spans
+    wanted = {"shortest_value": 4, "least_values": 3, "least_trust": 0.5}
+    assert [(s.start, s.stop) for s in last(**wanted)] == [(6, 10)]
+    for name in wanted:
+        assert last(**{k: v for k, v in wanted.items() if k != name}) == [], name
+
+
 def test_counts_of_every_form_agree_with_the_spans(spark, sf001):
     texts = {r.doc_id: r.text or "" for r in read_table(spark, sf001, "documents").collect()}
     totals = [0, 0, 0, 0]
@@ -259,3 +271,14 @@ def test_quality_of_held_out_documents(spark, sf001):
     docs = spark.createDataFrame([(1, None, 0.1), (2, "", 0.2)], "doc_id long, text string, score double")
     unlabelled = spark.createDataFrame([], "doc_id long, quality int")
     assert drop_low_quality(docs, unlabelled, threshold=0.5).columns == docs.columns
+
+
+def test_very_long_texts_take_no_part_in_fitting_the_line_model(spark):
+    texts = [("A plain sentence about rivers and hills.", 1), ("$$ !! 00 $$", 0)] * 5
+    rows = [(k, text, good) for k, (text, good) in enumerate(texts)]
+    schema = "doc_id long, text string, quality int"
+    usual = spark.createDataFrame(rows, schema)
+    more = spark.createDataFrame([*rows, (90, "$$ !! 00 " * 50, 1), (91, None, 1)], schema)
+    labels = more.select("doc_id", "quality")
+    fitted = [train_line_model(docs, labels, longest=100) for docs in (usual, more)]
+    assert np.array_equal(fitted[0].weights, fitted[1].weights) and fitted[0].stay == fitted[1].stay
