@@ -24,28 +24,33 @@ from qalam.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose lines look like those of documents labelled as bad."""
+    """Drop documents whose lines look like those of documents labelled as bad; a missing text is judged as an empty one."""
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest doc_id of each distinct text."""
+    """Keep the document with the largest doc_id of each distinct text; missing and empty texts are equal."""
     return deduplicate(docs)
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
+    """Keep one document of each group that shares 80 % of its five-word shingles, and every one without words."""
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and count the characters anew."""
+    """Replace personal data by its kind, and count the characters anew where they are counted; a missing text stays so."""
     masked = redact(docs)
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 1,024; the vocabulary lies in ``TOKENIZER_DIR``."""
+    """Place every document's tokens in sequences of 1,024; the vocabulary lies in ``TOKENIZER_DIR``.
+
+    A document without text is one end token.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), keep_ids=True)
 
 
