@@ -22,7 +22,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, StringIndexerModel, Tokenizer, VectorAssembler
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,8 @@ KINDS = ("logistic", "forest", "svm")
 UNKNOWN_LABEL = "__unknown"
 LABEL_INDEX = "label_index"
 PREDICTED = "predicted_label"
+# Copies of a training row that stay in one partition.
+COPIES_TOGETHER = 1000
 
 
 def classifier(kind: str, features_col: str, label_col: str = LABEL_INDEX, seed: int = 42, penalty: float = 0.0):
@@ -92,12 +94,17 @@ def in_fixed_order(rows: DataFrame, rows_per_partition: int = 50_000) -> DataFra
     """``rows`` laid out by their content and number alone.
 
     Trees draw their samples partition by partition, so equal rows in another
-    layout would give another forest.
+    layout would give another forest. Equal rows are counted before they move
+    and their copies dealt out again, so that many of them don't crowd one partition.
     """
     plain = [F.unwrap_udt(f.name) if isinstance(f.dataType, VectorUDT) else F.col(f.name) for f in rows.schema]
-    keyed = rows.withColumn("__order", F.xxhash64(*plain))
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    piece = F.explode(F.expr(f"sequence(0L, (__copies - 1) div {COPIES_TOGETHER})"))
+    keyed = counted.withColumn("__order", F.xxhash64(*plain)).withColumn("__piece", piece)
     parts = rows.count() // rows_per_partition + 1
-    return keyed.repartition(parts, "__order").sortWithinPartitions("__order").drop("__order")
+    dealt = keyed.repartition(parts, "__order", "__piece").sortWithinPartitions("__order", "__piece")
+    copies = F.expr(f"sequence(1L, least({COPIES_TOGETHER}L, __copies - __piece * {COPIES_TOGETHER}))")
+    return dealt.select(*rows.columns, F.explode(copies).alias("__copy")).drop("__copy")
 
 
 def fit_vector_classifier(
@@ -185,6 +192,12 @@ def _text_stages(text_col: str, stop_words: Sequence[str], with_stylometry: bool
     return [cleaning_stage(text_col, stop_words), *([stylometry_stage(text_col)] if with_stylometry else [])]
 
 
+def after_cleaning(model: PipelineModel) -> PipelineModel:
+    """What a model from raw text does once ``cleaned_text`` and the features it uses are there."""
+    first = next(place for place, stage in enumerate(model.stages) if isinstance(stage, Tokenizer))
+    return PipelineModel(stages=model.stages[first:])
+
+
 def fit_on_tfidf(
     rows: DataFrame,
     featurizer: PipelineModel,

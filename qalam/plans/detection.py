@@ -75,11 +75,14 @@ def detector_path(ws: Workspace, name: str) -> str:
 
 
 def detector_predictions(ws: Workspace, name: str) -> DataFrame:
-    """Validation texts (repeats included) scored by the saved detector, once per run."""
+    """Validation texts (repeats included) scored by the saved detector, once per run.
+
+    Their cleaned form is stored already, so the detector's first stages are left out.
+    """
 
     def build(path: str) -> None:
-        model = PipelineModel.load(detector_path(ws, name))
-        scored = model.transform(detection_docs(ws, "val"))
+        model = mo.after_cleaning(PipelineModel.load(detector_path(ws, name)))
+        scored = model.transform(detection_docs(ws, "val", prepared=True))
         scored.select("record_id", "label", F.col(mo.PREDICTED).alias("prediction")).write.mode(
             "overwrite"
         ).parquet(path)

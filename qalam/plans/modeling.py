@@ -3,7 +3,7 @@
 Stages, each written under the run folder:
 
 * ``ml_table``: stylometric features of non-empty cleaned texts plus a
-  5,000-bucket TF-IDF vector, with IDF fitted on the whole corpus; the fitted
+  5,000-bucket vector of term counts and its TF-IDF form, with IDF fitted on the whole corpus; the fitted
   featurizer is saved beside it (``models/corpus_tfidf``).
 * ``splits``: the ML table with its split, written once partitioned by split,
   so each split is a folder that later reads prune to.
@@ -45,7 +45,7 @@ def corpus_featurizer_path(ws: Workspace) -> str:
 def ml_table_path(ws: Workspace) -> str:
     def build(path: str) -> None:
         model = PipelineModel.load(corpus_featurizer_path(ws))
-        table = model.transform(_documents(ws)).drop("terms", "raw_counts")
+        table = model.transform(_documents(ws)).drop("terms")
         table.write.mode("overwrite").parquet(path)
 
     return ws.stage("ml_table", build)
@@ -53,7 +53,7 @@ def ml_table_path(ws: Workspace) -> str:
 
 def splits_path(ws: Workspace) -> str:
     def build(path: str) -> None:
-        table = sp.assign_split(ws.spark.read.parquet(ml_table_path(ws)))
+        table = sp.assign_split(ws.spark.read.parquet(ml_table_path(ws)).drop("raw_counts"))
         table.write.mode("overwrite").partitionBy("split").parquet(path)
 
     return ws.stage("splits", build)
@@ -100,18 +100,25 @@ def distinct_records(pred: DataFrame) -> DataFrame:
     return pred.dropDuplicates(["record_id"])
 
 
+def term_counts(ws: Workspace) -> DataFrame:
+    """Each record's hashed term counts, once: copies of a record carry the same text."""
+    return ws.spark.read.parquet(ml_table_path(ws)).select("record_id", "raw_counts").dropDuplicates(["record_id"])
+
+
+def weighted_entries(counts: DataFrame, model: PipelineModel) -> DataFrame:
+    """Bucket, tf and weight of every entry of ``raw_counts``, by the IDF of ``model``; other columns stay."""
+    idf, keep = fe.idf_stage(model), [c for c in counts.columns if c != "raw_counts"]
+    entries = fe.sparse_entries(idf.transform(counts), keep, "raw_counts", idf.getOutputCol())
+    return entries.select(*keep, F.col("bucket").cast("int"), "tf", "weight")
+
+
 # Queries.
 
 
 def tfidf_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed term counts and corpus TF-IDF weights per record and bucket."""
     ws = Workspace.of(spark, data_dir)
-    ml_table_path(ws)
-    model = PipelineModel.load(corpus_featurizer_path(ws))
-    # Copies of a record carry the same text, so one copy per record is featurised.
-    docs = _documents(ws).select("record_id", CLEANED).dropDuplicates(["record_id"])
-    entries = fe.sparse_entries(model.transform(docs), ["record_id"], "raw_counts", "tfidf_features")
-    return entries.select("record_id", F.col("bucket").cast("int"), "tf", "weight")
+    return weighted_entries(term_counts(ws), PipelineModel.load(corpus_featurizer_path(ws)))
 
 
 def split_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,10 +154,9 @@ def train_only_featurizer(ws: Workspace) -> PipelineModel:
 def tfidf_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's term counts weighted by IDF fitted on train only."""
     ws = Workspace.of(spark, data_dir)
-    model = train_only_featurizer(ws)
-    docs = spark.read.parquet(splits_path(ws)).select("record_id", "split", CLEANED).dropDuplicates(["record_id"])
-    entries = fe.sparse_entries(model.transform(docs), ["record_id", "split"], "raw_counts", "train_tfidf")
-    return entries.select("record_id", "split", F.col("bucket").cast("int"), "tf", "weight")
+    return weighted_entries(sp.assign_split(term_counts(ws)), train_only_featurizer(ws)).select(
+        "record_id", "split", "bucket", "tf", "weight"
+    )
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:

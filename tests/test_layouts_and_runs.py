@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from qalam.operators import models as mo
@@ -50,6 +51,16 @@ def test_forest_does_not_depend_on_the_layout(spark, sf001):
     assert found[0] == found[1]
 
 
+def test_many_equal_training_rows_are_dealt_out(spark):
+    same, other = (Vectors.sparse(4, [1], [2.0]), "a"), (Vectors.dense([0.0, 1.0, 0.0, 3.0]), None)
+    few = spark.createDataFrame([same, other, other], ["v", "t"])
+    rows = few.join(spark.range(40_000), F.col("t") == "a", "left").select("v", "t")
+    laid = mo.in_fixed_order(rows, rows_per_partition=5_000)
+    assert sorted((r.t or "", r["count"]) for r in laid.groupBy("v", "t").count().collect()) == [("", 2), ("a", 40_000)]
+    sizes = [r["count"] for r in laid.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 4 and max(sizes) <= 15_000
+
+
 def test_preview_shows_each_key_once_and_keeps_empty_texts(spark):
     rows = [(3, "x" * 50), (1, ""), (1, ""), (2, None), (4, "four")]
     shown = preview(spark.createDataFrame(rows, "id int, t string"), "id").orderBy("id").collect()
