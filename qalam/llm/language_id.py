@@ -66,7 +66,9 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 3000) ->
     """Fit on ``lang`` and ``text``; rows where either is null are left out.
 
     About ``texts_per_language`` texts of each language are used, chosen by a
-    hash of the text; languages with fewer give all of theirs.
+    hash of the text; languages with fewer give all of theirs. Copies of a text
+    are taken together or not at all. Their n-grams are counted within tasks,
+    so a text with very many copies costs time but no memory. Other columns are ignored.
     """
     labelled = labelled.select("lang", "text").dropna()
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}

@@ -187,6 +187,8 @@ def score_quality(docs: DataFrame, model: LineModel, name: str = "score") -> Dat
     """``docs`` with a column ``name``: how likely its ``text`` is good, from 0 to 1.
 
     A null or empty text is one empty line. A column of that name is replaced.
+    The lines of a text are passed one after the other, so a text of very many
+    lines takes its task time in proportion to their number.
     """
     docs = spread(docs.drop(name))
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
