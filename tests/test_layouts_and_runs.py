@@ -61,6 +61,12 @@ def test_many_equal_training_rows_are_dealt_out(spark):
     assert len(sizes) > 4 and max(sizes) <= 15_000
 
 
+def test_training_rows_are_laid_out_in_small_partitions(spark):
+    rows = spark.range(20_000).selectExpr("id", "string(id % 2) t")
+    sizes = [r["count"] for r in mo.in_fixed_order(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 6_000
+
+
 def test_preview_shows_each_key_once_and_keeps_empty_texts(spark):
     rows = [(3, "x" * 50), (1, ""), (1, ""), (2, None), (4, "four")]
     shown = preview(spark.createDataFrame(rows, "id int, t string"), "id").orderBy("id").collect()
