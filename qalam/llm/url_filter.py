@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalam.llm.frames import UPPER, stored
@@ -142,13 +142,13 @@ def train_url_filter(
     rules: Mapping[str, str] = RULES,
     url: str = "url",
     labelled: DataFrame | None = None,
-    examples: int = 20_000,
+    examples: int | None = None,
     trees: int = 10,
 ) -> UrlFilter:
     """Learn from ``labelled`` addresses (``url`` and ``bad``: 1 or 0), or from those of ``urls`` that a rule decides.
 
-    Labels are counted over all rows. The trees are fitted on about ``examples``
-    distinct addresses, chosen by a hash. Where the rules only ever block or only
+    Labels are counted over all rows, and trees and threshold are fitted on every
+    distinct address, or on about ``examples`` of them, chosen by a hash, if that is given. Where the rules only ever block or only
     ever allow, that tells nothing about other addresses: such endings aren't
     counted, and such domains are learnt from only if there are no others.
     """
@@ -182,8 +182,10 @@ def train_url_filter(
         endings = endings.where("bad > 0 and bad < n")
     found = UrlFilter(rules, stored(endings, "url-endings"), bad / total if total else 0.0)
 
-    share = F.lit(1_000_000 * examples / max(total, 1))
-    chosen = rows.where(F.pmod(F.xxhash64("url", F.lit(1)), F.lit(1_000_000)) < share).dropDuplicates(["url"])
+    if examples is not None:
+        share = F.lit(1_000_000 * examples / max(total, 1))
+        rows = rows.where(F.pmod(F.xxhash64("url", F.lit(1)), F.lit(1_000_000)) < share)
+    chosen = rows.dropDuplicates(["url"])
     chosen = stored(chosen.select("url", "host", "path", "label", "aside", "counted"), "url-examples")
     learnt = chosen.where("not counted and not aside" if some_aside else "not counted")
     if learnt.select("label").distinct().count() < 2:
@@ -193,7 +195,7 @@ def train_url_filter(
     boosted = GBTClassifier(
         maxIter=trees, maxDepth=4, seed=42, featuresCol="features", labelCol="label", weightCol="weight", minWeightFractionPerNode=0.05
     )
-    learnt = learnt.withColumn("weight", 1 / F.count(F.lit(1)).over(Window.partitionBy("host")))
+    learnt = learnt.join(learnt.groupBy("host").agg((1 / F.count(F.lit(1))).alias("weight")), "host")
     ready = columns.transform(found.with_shares(lexical_features(learnt), "_fit")).select("features", "label", "weight", "url")
     # The rows' layout decides which of them share a bin boundary, so it is fixed by their number.
     ready = ready.repartition(learnt.count() // 5000 + 1, "url").sortWithinPartitions("url")

@@ -15,6 +15,7 @@ from qalam.llm.fingerprints import likeness, similar_documents, with_fingerprint
 from qalam.llm.language_id import document_languages, predict_languages, train_language_model
 from qalam.llm.line_quality import document_quality, drop_low_quality, train_line_model
 from qalam.llm.personal_data import KINDS, base_spans, document_personal_data, find_personal_data, redact
+from qalam.llm import url_filter
 from qalam.llm.url_filter import judged_pages, train_url_filter
 from qalam.sources.tables import read_table
 
@@ -202,6 +203,16 @@ def test_host_endings_are_counted_over_all_rows(spark):
     assert len(endings) == 200 and {(r.n, r.bad) for r in endings} == {(3, 1)}
 
 
+def test_trees_learn_from_every_labelled_address(spark, monkeypatch):
+    # Invented addresses; every tenth is labelled as bad.
+    labelled = spark.range(60_000).selectExpr("concat('http://h', id % 500, '.com/', id) url", "int(id % 10 = 0) bad")
+    learnt, fit = [], url_filter.GBTClassifier.fit
+    monkeypatch.setattr(url_filter.GBTClassifier, "fit", lambda self, rows: learnt.append(rows.count()) or fit(self, rows))
+    train_url_filter(labelled.select("url"), {}, labelled=labelled, trees=1)
+    # Half of the addresses are for counting labels and about a fifth of the hosts is kept aside.
+    assert 20_000 < learnt[0] < 30_000
+
+
 def test_labelled_hosts_get_their_other_pages_blocked(spark):
     # Invented hosts below one domain: some are labelled as bad, the domain itself is not.
     bad = [f"casino{i}.example.com" for i in range(40)]
