@@ -101,3 +101,9 @@ def test_text_plans_have_no_python(spark):
     out = stylometric_features(df.withColumn("c", tx.clean_and_stem("t", STOP)), "t")
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_stems_count_characters_beyond_16_bits_once(spark):
+    # Made-up tokens: two characters remain before the suffix in the first and third, one in the second.
+    rows = spark.createDataFrame([("ب𝒳ي",), ("𝒳ي",), ("𝒳𝒳ي ب𝒳ها",)], "t string")
+    assert [r.s for r in rows.select(tx.light_stem("t").alias("s")).collect()] == ["ب𝒳", "𝒳ي", "𝒳𝒳 ب𝒳"]
