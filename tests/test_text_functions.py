@@ -7,7 +7,7 @@ import math
 import pytest
 
 from qalam.functions import text as tx
-from qalam.functions.stylometry import FEATURE_COLUMNS, stylometric_features
+from qalam.functions.stylometry import FEATURE_COLUMNS, is_noun, is_verb, stylometric_features
 
 STOP = ["في", "من", "على", "هذا"]
 
@@ -107,3 +107,13 @@ def test_stems_count_characters_beyond_16_bits_once(spark):
     # Made-up tokens: two characters remain before the suffix in the first and third, one in the second.
     rows = spark.createDataFrame([("ب𝒳ي",), ("𝒳ي",), ("𝒳𝒳ي ب𝒳ها",)], "t string")
     assert [r.s for r in rows.select(tx.light_stem("t").alias("s")).collect()] == ["ب𝒳", "𝒳ي", "𝒳𝒳 ب𝒳"]
+
+
+def test_words_are_told_apart_by_their_ends_alone(spark):
+    df = spark.createDataFrame([("البحث",), ("وا",), ("ستكتبين",), ("نص",), ("",), (None,)], "w string")
+    told = df.select("w", is_noun("w").alias("noun"), is_verb("w").alias("verb"))
+    assert [(r.noun, r.verb) for r in told.collect()] == [
+        (True, False), (False, True), (True, True), (False, False), (False, False), (False, False)
+    ]
+    # A pattern match per word took most of the time that the features need.
+    assert "RLIKE" not in told._jdf.queryExecution().optimizedPlan().toString()
