@@ -150,6 +150,9 @@ def test_split_dataset_job_laws(spark, sf001):
     assert all(python_split(r.record_id) == r.split for r in splits)
     counts = {r.split: r["count"] for r in modeling.split_counts(spark, sf001).collect()}
     assert counts["all"] == counts["train"] + counts["val"] + counts["test"]
+    stored = spark.read.parquet(modeling.splits_path(Workspace.of(spark, sf001)))
+    features = spark.read.parquet(cp.features_path(Workspace.of(spark, sf001)))
+    assert set(stored.columns) == {*features.columns, "tfidf_features", "split"}
 
 
 def test_metrics_example(spark):
