@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 LANE = 1 << 15
 
 _rng = np.random.Generator(np.random.PCG64(20240229))

@@ -11,6 +11,7 @@ from qalam.llm import near_dedup
 from qalam.llm.components import connected_components
 from qalam.llm.exact_dedup import deduplicate, mark_duplicates
 from qalam.llm.near_dedup import drop_near_duplicates, near_duplicates
+from qalam.llm.shingles import ShingleHasher
 
 COLUMNS = "doc_id long, text string, keep_id string"
 
@@ -103,3 +104,10 @@ def test_text_digest_is_of_the_folded_text(spark, sf0001):
     table = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
     for row in exact_duplicates(spark, sf0001).collect():
         assert row.text_sha256 == hashlib.sha256((texts[row.doc_id] or "").encode().translate(table)).hexdigest()
+
+
+def test_hashing_many_texts_takes_small_tables():
+    hasher, texts = ShingleHasher(5), ["some words of a text " * 100] * 1000
+    sizes = [len(x) for x in hasher.sets(texts)]
+    assert len(sizes) == 1000 and set(sizes) == {5}
+    assert hasher._up.nbytes + hasher._down.nbytes < 10_000_000

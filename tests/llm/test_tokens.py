@@ -90,3 +90,17 @@ def test_the_pipeline_ends_in_sequences_with_their_tokens(spark, library, monkey
     assert all(zlib.crc32(r.token_ids) == r.ids_crc32 for r in packed.collect())
     (sequence,) = assemble_sequences(packed).collect()
     assert np.frombuffer(sequence.token_ids, "<u4").tolist() == [*library.encode_ordinary("a few words"), 2, *library.encode_ordinary("x"), 2]
+
+
+@pytest.mark.parametrize(("asked", "used"), [("10000", "1000"), ("0", "1000"), ("200", "200")])
+def test_masking_hands_python_few_texts_at_once(spark, asked, used):
+    usual = spark.conf.get(corpus_pipeline.BATCH_ROWS)
+    spark.conf.set(corpus_pipeline.BATCH_ROWS, asked)
+    try:
+        # The address is made up for the test.
+        docs = spark.createDataFrame([(1, "write to a@example.org"), (2, None)], "doc_id long, text string")
+        masked = corpus_pipeline.mask_personal_data(spark, docs, "")
+        assert {r.doc_id: r.text for r in masked.collect()} == {1: "write to [EMAIL]", 2: None}
+        assert spark.conf.get(corpus_pipeline.BATCH_ROWS) == used
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH_ROWS, usual)
