@@ -117,3 +117,9 @@ def test_words_are_told_apart_by_their_ends_alone(spark):
     ]
     # A pattern match per word took most of the time that the features need.
     assert "RLIKE" not in told._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_words_split_at_any_whitespace(spark):
+    text = "　بحث  \u0085علمي\t\n جديد \u001c"
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(tx.whitespace_words("t").alias("w")).first().w == text.split()
